@@ -62,6 +62,16 @@ def owners_of_plates(plates: DataFrame, cars: DataFrame) -> DataFrame:
                   .join(cars.select("plate_number", "owner_id"), "plate_number", "inner"))
 
 
+def permit_dossier(register: Register) -> DataFrame:
+    """Owner, car and permit in one row per car that has both an owner and a permit."""
+    owners = register.owners.withColumnRenamed("id", "owner_id")
+    permits = register.parking_permits.withColumnRenamed("id", "permit_id")
+    return (register.car_data.join(owners, "owner_id", "inner").join(permits, "plate_number", "inner")
+            .select("plate_number", "owner_id", "first_name", "last_name", "company_name", "street",
+                    "apartment_number", "floor", "door", "phone", "email", "manufacturer", "weight",
+                    "permit_id", "permit_type", "zone_id", "start_date", "end_date"))
+
+
 FAR_PAST = "0001-01-01 00:00:00"
 FAR_FUTURE = "9999-12-31 00:00:00"
 
