@@ -100,3 +100,148 @@ def deletion_blockers(spark: SparkSession, base: str) -> DataFrame:
 def permit_dossier(spark: SparkSession, base: str) -> DataFrame:
     """Owner, car and permit of every permitted car."""
     return lookups.permit_dossier(register(spark, base))
+
+
+# Reference SQL (DuckDB) for the tests.
+
+PERMITS_PER_ZONE_SQL = """
+SELECT zone_id, CAST(count(*) AS BIGINT) AS number_of_permits FROM parking_permits WHERE id IS NOT NULL
+GROUP BY zone_id
+"""
+
+ACTIVE_PERMITS_PER_ZONE_SQL = """
+SELECT zone_id, permit_type, CAST(count(*) AS BIGINT) AS active_permits FROM parking_permits
+WHERE start_date <= DATE '2024-02-01' AND end_date >= DATE '2024-02-01' GROUP BY zone_id, permit_type
+"""
+
+UNPAID_THIS_MONTH_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS waiting_for_payment FROM issued_fines
+WHERE already_paid = 'NO' AND fine_date >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND fine_date < TIMESTAMPTZ '2024-02-01 00:00:00+00'
+"""
+
+COLLECTED_THIS_MONTH_SQL = """
+SELECT CAST(sum(surcharge_rate) AS DOUBLE) AS total_amount_paid FROM issued_fines
+WHERE already_paid = 'YES' AND payment_date >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND payment_date < TIMESTAMPTZ '2024-02-01 00:00:00+00'
+"""
+
+COUNT_UNPAID_FINES_SQL = "SELECT CAST(count(*) AS BIGINT) AS unpaid_fines FROM issued_fines WHERE already_paid = 'NO'"
+
+COUNT_FINES_BETWEEN_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS fines FROM issued_fines
+WHERE fine_date >= TIMESTAMPTZ '2023-06-01 00:00:00+00' AND fine_date < TIMESTAMPTZ '2023-09-01 00:00:00+00'
+"""
+
+COUNT_FINES_PER_OFFICER_SQL = """
+SELECT o.id AS officer_id, CAST(count(f.id) AS BIGINT) AS fines FROM parking_officers o
+LEFT JOIN issued_fines f ON f.officer_id = o.id GROUP BY o.id
+"""
+
+MONTHLY_FINE_SUMMARY_SQL = """
+WITH months AS (SELECT CAST(date_trunc('month', fine_date) AS DATE) AS month FROM issued_fines
+                WHERE fine_date IS NOT NULL
+                UNION SELECT CAST(date_trunc('month', payment_date) AS DATE) FROM issued_fines
+                WHERE already_paid = 'YES' AND payment_date IS NOT NULL)
+SELECT m.month,
+  CAST((SELECT count(*) FROM issued_fines f WHERE f.already_paid = 'NO'
+        AND CAST(date_trunc('month', f.fine_date) AS DATE) = m.month) AS BIGINT) AS waiting_for_payment,
+  (SELECT CAST(sum(f.surcharge_rate) AS DOUBLE) FROM issued_fines f WHERE f.already_paid = 'YES'
+        AND CAST(date_trunc('month', f.payment_date) AS DATE) = m.month) AS total_amount_paid
+FROM months m
+"""
+
+FINES_PER_ZONE_MONTH_SQL = """
+SELECT s.zone_id, CAST(date_trunc('month', f.fine_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS fines,
+       CAST(sum(f.surcharge_rate) AS DOUBLE) AS amount_issued,
+       CAST(sum(CASE WHEN f.already_paid = 'YES' THEN f.surcharge_rate END) AS DOUBLE) AS amount_collected
+FROM issued_fines f LEFT JOIN street_names s ON s.street = f.street_name
+WHERE f.fine_date IS NOT NULL GROUP BY 1, 2
+"""
+
+OFFICER_MONTHLY_ACTIVITY_SQL = """
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY plate_number, CAST(fine_date AS DATE)
+                                        ORDER BY fine_date, id) AS rn
+           FROM issued_fines WHERE fine_date IS NOT NULL)
+SELECT officer_id, CAST(date_trunc('month', fine_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS fines,
+       CAST(count(DISTINCT plate_number) AS BIGINT) AS distinct_plates,
+       CAST(sum(CASE WHEN rn > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_fines
+FROM d GROUP BY 1, 2
+"""
+
+NAMESAKE_OWNERS_SQL = """
+SELECT first_name, last_name, CAST(count(*) AS BIGINT) AS owners, min(id) AS lowest_id FROM owners
+GROUP BY first_name, last_name HAVING count(*) >= 2
+"""
+
+OWNER_FLEET_SUMMARY_SQL = """
+SELECT o.id AS owner_id,
+  CAST((SELECT count(*) FROM car_data c WHERE c.owner_id = o.id) AS BIGINT) AS cars,
+  CAST((SELECT count(*) FROM car_data c WHERE c.owner_id = o.id
+        AND c.plate_number IN (SELECT plate_number FROM parking_permits)) AS BIGINT) AS permitted_cars,
+  CAST((SELECT count(*) FROM car_data c JOIN parking_permits p ON p.plate_number = c.plate_number
+        WHERE c.owner_id = o.id AND p.permit_type = 'business') AS BIGINT) AS business_permits
+FROM owners o
+"""
+
+OVERDUE_NOTICES_SQL = """
+SELECT f.id AS fine_id, f.plate_number, o.id AS owner_id, o.first_name, o.last_name, o.email, o.phone,
+       f.surcharge_rate, f.payment_deadline
+FROM issued_fines f JOIN car_data c ON c.plate_number = f.plate_number JOIN owners o ON o.id = c.owner_id
+WHERE f.already_paid = 'NO' AND f.payment_deadline < TIMESTAMPTZ '2024-02-10 00:00:00+00'
+"""
+
+UNREGISTERED_PLATE_FINES_SQL = """
+SELECT plate_number, CAST(count(*) AS BIGINT) AS fines,
+       CAST(sum(CASE WHEN already_paid = 'NO' THEN 1 ELSE 0 END) AS BIGINT) AS unpaid_fines,
+       CAST(sum(CASE WHEN already_paid = 'NO' THEN surcharge_rate END) AS DOUBLE) AS unpaid_amount
+FROM issued_fines WHERE plate_number NOT IN (SELECT plate_number FROM car_data WHERE plate_number IS NOT NULL)
+GROUP BY plate_number
+"""
+
+PLATE_ACTIVITY_SUMMARY_SQL = """
+WITH starts AS (SELECT DISTINCT request_id, plate_number FROM session_log WHERE kind = 'start'),
+checks AS (SELECT DISTINCT request_id, plate_number FROM patrol_checks),
+plates AS (SELECT plate_number FROM car_data UNION SELECT plate_number FROM parking_permits
+           UNION SELECT plate_number FROM ongoing_mobile_parking UNION SELECT plate_number FROM starts
+           UNION SELECT plate_number FROM checks UNION SELECT plate_number FROM issued_fines)
+SELECT p.plate_number,
+  EXISTS (SELECT 1 FROM car_data c WHERE c.plate_number = p.plate_number) AS registered,
+  CAST((SELECT count(*) FROM parking_permits x WHERE x.plate_number = p.plate_number) AS BIGINT) AS permits,
+  CAST((SELECT count(*) FROM ongoing_mobile_parking x WHERE x.plate_number = p.plate_number) AS BIGINT)
+    AS stored_sessions,
+  CAST((SELECT count(*) FROM starts x WHERE x.plate_number = p.plate_number) AS BIGINT) AS starts,
+  CAST((SELECT count(*) FROM checks x WHERE x.plate_number = p.plate_number) AS BIGINT) AS checks,
+  CAST((SELECT count(*) FROM issued_fines x WHERE x.plate_number = p.plate_number) AS BIGINT) AS fines
+FROM plates p WHERE p.plate_number IS NOT NULL
+"""
+
+PERMIT_EXPIRY_AFTER_YEARS_SQL = """
+SELECT id, start_date,
+  CASE WHEN month(start_date) = 2 AND day(start_date) = 29
+            AND NOT ((year(start_date) + 2) % 4 = 0 AND ((year(start_date) + 2) % 100 <> 0
+                                                        OR (year(start_date) + 2) % 400 = 0))
+       THEN make_date(year(start_date) + 2, 3, 1)
+       ELSE make_date(year(start_date) + 2, month(start_date), day(start_date)) END AS expiry
+FROM parking_permits WHERE start_date IS NOT NULL
+"""
+
+DELETION_BLOCKERS_SQL = """
+SELECT 'officer' AS kind, CAST(o.id AS VARCHAR) AS parent_key, CAST(count(*) AS BIGINT) AS "references"
+FROM (SELECT DISTINCT id FROM parking_officers) o JOIN issued_fines f ON f.officer_id = o.id GROUP BY o.id
+UNION ALL
+SELECT 'street', s.street, CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT street FROM street_names WHERE street IS NOT NULL) s
+JOIN issued_fines f ON f.street_name = s.street GROUP BY s.street
+UNION ALL
+SELECT 'zone', CAST(z.zone_id AS VARCHAR), CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT zone_id FROM zone_prices) z JOIN ongoing_mobile_parking m ON m.zone_id = z.zone_id
+GROUP BY z.zone_id
+"""
+
+PERMIT_DOSSIER_SQL = """
+SELECT c.plate_number, o.id AS owner_id, o.first_name, o.last_name, o.company_name, o.street, o.apartment_number,
+       o.floor, o.door, o.phone, o.email, c.manufacturer, c.weight, p.id AS permit_id, p.permit_type, p.zone_id,
+       p.start_date, p.end_date
+FROM car_data c JOIN owners o ON o.id = c.owner_id JOIN parking_permits p ON p.plate_number = c.plate_number
+"""
