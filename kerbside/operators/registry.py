@@ -215,28 +215,30 @@ def register_existing_owners(reqs: DataFrame, register: Register, policy: Policy
 
 # --- deletions --------------------------------------------------------------------------------------
 
-def _deleted_rows(owner_ids: DataFrame | None, car_plates: DataFrame, register: Register
-                  ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Delete owners (if given), cars by plate and the permits of those plates."""
+def _deleted_rows(cars_gone: DataFrame, cars_kept: DataFrame, register: Register,
+                  owner_ids: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Deleted owners (if given), the deleted cars and the permits of those cars' plates."""
     parts, changes = [], {}
     if owner_ids is not None:
-        gone = register.owners.join(owner_ids.select(F.col("owner_id").alias("id")), "id", "left_semi")
+        ids = owner_ids.select(F.col("owner_id").alias("id"))
+        gone = register.owners.join(ids, "id", "left_semi")
         parts.append(gone.select(F.lit("owners").alias("table_name"), F.col("id").cast("string").alias("row_key")))
-        changes["owners"] = register.owners.join(owner_ids.select(F.col("owner_id").alias("id")), "id", "left_anti")
-    cars_gone = register.car_data.join(car_plates, "plate_number", "left_semi")
+        changes["owners"] = register.owners.join(ids, "id", "left_anti")
     parts.append(cars_gone.select(F.lit("car_data").alias("table_name"), F.col("plate_number").alias("row_key")))
-    changes["car_data"] = register.car_data.join(car_plates, "plate_number", "left_anti")
-    permits_gone = register.parking_permits.join(cars_gone.select("plate_number"), "plate_number", "left_semi")
+    changes["car_data"] = cars_kept
+    plates = cars_gone.select("plate_number").distinct()
+    permits_gone = register.parking_permits.join(plates, "plate_number", "left_semi")
     parts.append(permits_gone.select(F.lit("parking_permits").alias("table_name"),
                                      F.col("id").cast("string").alias("row_key")))
-    changes["parking_permits"] = register.parking_permits.join(cars_gone.select("plate_number"), "plate_number",
-                                                               "left_anti")
+    changes["parking_permits"] = register.parking_permits.join(plates, "plate_number", "left_anti")
     return reduce(lambda a, b: a.unionByName(b), parts), changes
 
 
 def _cascade_from_owners(owner_ids: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
-    plates = register.car_data.join(owner_ids, "owner_id", "left_semi").select("plate_number").distinct()
-    return _deleted_rows(owner_ids, plates, register)
+    """Owners, every car with their owner_id, and those cars' permits."""
+    cars = register.car_data
+    return _deleted_rows(cars.join(owner_ids, "owner_id", "left_semi"), cars.join(owner_ids, "owner_id", "left_anti"),
+                         register, owner_ids)
 
 
 def delete_owners_by_plate(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -258,7 +260,9 @@ def delete_owners_by_identity(reqs: DataFrame, register: Register) -> tuple[Data
 def delete_cars(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Cars by plate with their permits; owners stay."""
     plates = reqs.where(F.col("plate_number").isNotNull()).select("plate_number").distinct()
-    return _deleted_rows(None, plates, register)
+    cars = register.car_data
+    return _deleted_rows(cars.join(plates, "plate_number", "left_semi"), cars.join(plates, "plate_number", "left_anti"),
+                         register)
 
 
 def cascade_orphans(register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -288,11 +292,11 @@ def upsert_streets(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict
     ok = r.where(F.col("street").isNotNull() & F.col("zone_id").isNotNull())
     win = _latest(ok, "street", ["zone_id"]).withColumnRenamed("zone_id", "new_zone")
     stored = register.street_names.where(F.col("street").isNotNull()).select("id", "street", F.col("zone_id").alias("old_zone"))
-    joined = win.join(stored, "street", "left")
-    fresh = dense_ids(joined.where(F.col("id").isNull()).drop("id"), ["ts", "request_id"],
+    joined = win.join(stored, "street", "left").withColumn("_new", F.col("id").isNull())
+    fresh = dense_ids(joined.where("_new").drop("id"), ["ts", "request_id"],
                       max_value(register.street_names, "id"), "id")
-    kept = joined.where(F.col("id").isNotNull())
-    change = (F.when(F.col("old_zone").isNull(), "added")
+    kept = joined.where(~F.col("_new"))
+    change = (F.when(F.col("_new"), "added")
                .when(F.col("old_zone") == F.col("new_zone"), "unchanged").otherwise("updated"))
     result = (kept.unionByName(fresh).withColumn("change", change)
                   .select("id", "street", F.col("new_zone").alias("zone_id"), "change")).checkpoint(eager=True)

@@ -32,3 +32,13 @@ def owner_entity_resolution(spark: SparkSession, base: str) -> DataFrame:
 def late_payment_risk(spark: SparkSession, base: str) -> DataFrame:
     """Chance that each pending unpaid fine is paid late, at the export instant."""
     return risk.late_payment_risk(register(spark, base), EXPORT_AS_OF)
+
+
+# Reference SQL (DuckDB) for the tests. The street counts are exact, so the
+# heavy-hitter list can be stated exactly.
+
+APPROX_TOP_STREETS_BY_CHECKS_SQL = """
+WITH c AS (SELECT DISTINCT request_id, street FROM patrol_checks WHERE street IS NOT NULL),
+n AS (SELECT street, CAST(count(*) AS BIGINT) AS checks FROM c GROUP BY street)
+SELECT street, checks FROM n WHERE checks >= 0.01 * (SELECT count(*) FROM c)
+"""

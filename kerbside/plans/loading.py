@@ -59,3 +59,55 @@ def ingest_registry_requests(spark: SparkSession, base: str) -> DataFrame:
 def register_report_views(spark: SparkSession, base: str) -> DataFrame:
     """Views of the tables and both monthly reports at the reporting instant, queried once."""
     return report_snapshot(register(spark, base), MONTH_AS_OF)
+
+
+# Reference SQL (DuckDB) for the tests.
+
+_REGISTER = ("owners", "car_data", "parking_permits", "street_names", "zone_prices", "parking_officers",
+             "ongoing_mobile_parking", "issued_fines")
+
+LOAD_REGISTRY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in _REGISTER)
+
+RELOAD_REGISTRY_SQL = LOAD_REGISTRY_SQL
+
+INGEST_SESSION_LOG_SQL = """
+WITH r AS (SELECT DISTINCT request_id, date_trunc('second', ts) AS ts, kind, plate_number, street FROM session_log),
+c AS (SELECT *, CASE WHEN kind IS NULL OR kind NOT IN ('start', 'stop') THEN 'bad_kind'
+                     WHEN plate_number IS NULL THEN 'missing_plate'
+                     WHEN kind = 'start' AND street IS NULL THEN 'missing_street' END AS reason FROM r)
+SELECT request_id, ts, kind, plate_number, street, reason IS NULL AS valid, reason FROM c
+"""
+
+INGEST_PATROL_CHECKS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, date_trunc('second', ts) AS ts, officer_id, plate_number, street
+           FROM patrol_checks),
+c AS (SELECT *, CASE WHEN plate_number IS NULL THEN 'missing_plate'
+                     WHEN street IS NULL THEN 'missing_street' END AS reason FROM r)
+SELECT request_id, ts, officer_id, plate_number, street, reason IS NULL AS valid, reason FROM c
+"""
+
+INGEST_FINE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, date_trunc('second', ts) AS ts, kind, officer_id, plate_number,
+                  street_name, fine_id FROM fine_requests),
+c AS (SELECT *, CASE WHEN kind IS NULL OR kind NOT IN ('issue', 'pay') THEN 'bad_kind'
+                     WHEN plate_number IS NULL THEN 'missing_plate'
+                     WHEN kind = 'issue' AND officer_id IS NULL THEN 'missing_officer'
+                     WHEN kind = 'issue' AND street_name IS NULL THEN 'missing_street'
+                     WHEN kind = 'pay' AND fine_id IS NULL THEN 'missing_fine_id' END AS reason FROM r)
+SELECT request_id, ts, kind, officer_id, plate_number, street_name, fine_id, reason IS NULL AS valid, reason FROM c
+"""
+
+INGEST_REGISTRY_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, date_trunc('second', ts) AS ts, kind FROM registry_requests)
+SELECT kind, CAST(count(*) AS BIGINT) AS requests, min(ts) AS first_ts, max(ts) AS last_ts FROM r GROUP BY kind
+"""
+
+REGISTER_REPORT_VIEWS_SQL = """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM issued_fines WHERE already_paid = 'NO'
+          AND fine_date >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND fine_date < TIMESTAMPTZ '2024-02-01 00:00:00+00')
+         AS waiting_for_payment,
+       (SELECT CAST(sum(surcharge_rate) AS DOUBLE) FROM issued_fines WHERE already_paid = 'YES'
+          AND payment_date >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+          AND payment_date < TIMESTAMPTZ '2024-02-01 00:00:00+00') AS total_amount_paid
+"""
