@@ -10,7 +10,9 @@ gives its offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.session import scratch_root
@@ -45,3 +47,30 @@ def dense_ids(df: DataFrame, order: list[str], base: int, id_col: str) -> DataFr
     return (ranged.join(F.broadcast(offset_df), "_part")
                   .withColumn(id_col, F.lit(base) + F.col("_offset") + F.col("_pos") + 1)
                   .drop("_part", "_pos", "_offset"))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, initial: dt.datetime | None, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of all rows before each row in ``order``, and ``initial``.
+
+    The same range-partitioned scan as ``dense_ids``: per-range maxima (one row
+    per partition) give each range its carry-in, and a window within each
+    range adds the running part; no window spans the whole table.
+    """
+    spark = df.sparkSession
+    scratch_root(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (df.repartitionByRange(parts, order).sortWithinPartitions(order)
+                .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    maxima = sorted((r["_part"], r["_m"]) for r in ranged.groupBy("_part").agg(F.max(value).alias("_m")).collect())
+    carries, running = [], initial
+    for part, m in maxima:
+        carries.append((part, running))
+        if m is not None and (running is None or m > running):
+            running = m
+    if not carries:
+        return ranged.withColumn(out, F.lit(None).cast("timestamp")).drop("_part")
+    carry_df = spark.createDataFrame(carries, "_part int, _carry timestamp")
+    before = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(carry_df), "_part")
+                  .withColumn(out, F.greatest(F.max(value).over(before), F.col("_carry")))
+                  .drop("_part", "_carry"))

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbside.functions.timecols import event_day, permit_expiry
 from kerbside.operators.firstcome import arrival_order, resolve_first_come
@@ -383,3 +384,64 @@ def delete_streets(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict
     table = register.street_names.join(gone, "street", "left_anti")
     prices = register.zone_prices.join(table.select("zone_id").distinct(), "zone_id", "left_semi")
     return result, {"street_names": table, "zone_prices": prices}
+
+
+# --- the whole feed ---------------------------------------------------------------------------------
+
+OUTCOME_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("kind", T.StringType()),
+                               T.StructField("outcome", T.StringType())])
+
+# Within one batch the kinds apply in this order: reference tables first, then
+# deletions, then additions, so that an addition sees the batch's deletions.
+KIND_ORDER = ("set_street", "set_price", "set_officer", "delete_officer", "delete_street",
+              "delete_car", "delete_owner_by_plate", "delete_owner_by_identity",
+              "add_owner", "register_new", "register_existing", "add_car", "issue_permit")
+
+
+def _outcomes(kind: str, reqs: DataFrame, result: DataFrame, changes: dict[str, DataFrame]) -> DataFrame:
+    """One outcome per request: 'accepted', a rejection reason, or the deletion outcome."""
+    ids = reqs.select("request_id")
+    if "accepted" in result.columns:
+        out = result.select("request_id", F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"))
+    elif "outcome" in result.columns:
+        out = result.select("request_id", "outcome")
+    elif "_rejected" in changes:
+        rejected = changes["_rejected"].select("request_id", F.col("reason").alias("outcome"))
+        out = ids.join(rejected, "request_id", "left").select(
+            "request_id", F.coalesce(F.col("outcome"), F.lit("applied")).alias("outcome"))
+    else:
+        out = ids.select("request_id", F.lit("applied").alias("outcome"))
+    return out.select("request_id", F.lit(kind).alias("kind"), "outcome")
+
+
+OPERATORS = {
+    "set_street": upsert_streets, "set_price": upsert_zone_prices, "set_officer": upsert_officers,
+    "delete_officer": delete_officers, "delete_street": delete_streets, "delete_car": delete_cars,
+    "delete_owner_by_plate": delete_owners_by_plate, "delete_owner_by_identity": delete_owners_by_identity,
+    "add_owner": add_owners, "register_new": register_new_owners, "register_existing": register_existing_owners,
+    "add_car": add_cars, "issue_permit": issue_permits,
+}
+
+
+def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLICY
+                         ) -> tuple[Register, DataFrame]:
+    """Apply one batch of register requests of all kinds; returns the new register and outcomes.
+
+    Each kind is handled by its operator in (ts, request_id) order; kinds follow
+    ``KIND_ORDER``. Changed tables are checkpointed after each kind so the
+    plan does not grow with the number of kinds. Unknown kinds are 'bad_kind'.
+    """
+    reqs = reqs.checkpoint(eager=True)
+    present = {r["kind"] for r in reqs.select("kind").distinct().collect()}
+    outcomes = [reqs.where(~F.coalesce(F.col("kind").isin(*KIND_ORDER), F.lit(False)))
+                .select("request_id", "kind", F.lit("bad_kind").alias("outcome"))]
+    for kind in KIND_ORDER:
+        if kind not in present:
+            continue
+        part = reqs.where(F.col("kind") == kind)
+        result, changes = OPERATORS[kind](part, register)
+        result = result.checkpoint(eager=True)
+        outcomes.append(_outcomes(kind, part, result, changes).checkpoint(eager=True))
+        tables = {name: df.checkpoint(eager=True) for name, df in changes.items() if not name.startswith("_")}
+        register = register.replace(**tables)
+    return register, reduce(lambda a, b: a.unionByName(b), outcomes)

@@ -266,3 +266,31 @@ SELECT request_id, officer_id, CASE WHEN NOT known THEN 'unknown' WHEN used THEN
                                     WHEN rn = 1 THEN 'deleted' ELSE 'unknown' END AS outcome
 FROM k
 """
+
+
+def apply_registry_requests(spark: SparkSession, base: str, chunk_days: int = 7) -> DataFrame:
+    """The whole register change feed applied in arrival order, chunk by chunk.
+
+    Chunks are consecutive spans of ``chunk_days`` UTC days of ts; between
+    chunks the arrival order is exact, within a chunk the kinds apply in
+    ``KIND_ORDER``. The register after each chunk is written to the output
+    folder, and the last one is the new snapshot. Returns one outcome per request.
+    """
+    reg = register(spark, base)
+    reqs = requests(spark, base, "registry_requests")
+    out = Outputs(spark, "apply_registry_requests")
+    chunk = F.floor(F.unix_seconds(F.col("ts")) / F.lit(chunk_days * 86400)).cast("long")
+    reqs = out.write(reqs.withColumn("_chunk", chunk), "requests")
+    chunks = sorted(r["_chunk"] for r in reqs.select("_chunk").distinct().collect())
+    outcomes = None
+    for i, c in enumerate(chunks):
+        reg, outcome = ops.apply_registry_batch(reqs.where(F.col("_chunk") == c).drop("_chunk"), reg)
+        written = {}
+        for name, table in reg.tables().items():
+            written[name] = out.write(table, f"register_{i}/{name}")
+        reg = reg.replace(**written)
+        outcome = out.write(outcome, f"outcomes/chunk={i}")
+        outcomes = outcome if outcomes is None else outcomes.unionByName(outcome)
+    if outcomes is None:
+        return spark.createDataFrame([], ops.OUTCOME_SCHEMA)
+    return outcomes
