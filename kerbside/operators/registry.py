@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.functions.timecols import event_day, permit_expiry
+from kerbside.functions.timecols import event_day, permit_expiry, plus_days, plus_hours
 from kerbside.operators.firstcome import arrival_order, resolve_first_come
 from kerbside.operators.ids import dense_ids, max_value
-from kerbside.operators.lookups import resolve_owner
+from kerbside.operators.lookups import resolve_owner, with_price, with_zone_price
 from kerbside.operators.quality import weight_ok
 from kerbside.policy import DEFAULT_POLICY, Policy
 from kerbside.sources.register import Register
+from kerbside.sources.schemas import KEY_COLUMN, REGISTER_SCHEMAS, REQUIRED_COLUMNS
 
 OWNER_FIELDS = ["first_name", "last_name", "company_name", "street", "apartment_number", "floor", "door",
                 "phone", "email"]
@@ -445,3 +446,69 @@ def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = D
         tables = {name: df.checkpoint(eager=True) for name, df in changes.items() if not name.startswith("_")}
         register = register.replace(**tables)
     return register, reduce(lambda a, b: a.unionByName(b), outcomes)
+
+
+# --- bulk appends -----------------------------------------------------------------------------------
+
+# Defaults of omitted columns; every other omitted column is NULL.
+DEFAULTS = {"issued_fines": {"already_paid": "NO"}}
+
+
+def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
+    """Add the table's missing columns with their defaults; supplied NULLs stay NULL."""
+    schema = REGISTER_SCHEMAS[table]
+    cols = []
+    for f in schema.fields:
+        if f.name in rows.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(DEFAULTS.get(table, {}).get(f.name)).cast(f.dataType).alias(f.name))
+    extra = [c for c in rows.columns if c not in schema.fieldNames()]
+    return rows.select(*cols, *extra)
+
+
+def derive_on_insert(rows: DataFrame, table: str, register: Register, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The columns the register's insert rules overwrite, computed from the insert clock ``ts``.
+
+    Fines are dated at ``ts``, due ``deadline_days`` later and cost the street's
+    zone price times the multiplier; sessions start at ``ts``, last
+    ``session_hours``, are labelled and take the zone's price. Other tables are
+    unchanged.
+    """
+    if table == "issued_fines":
+        priced = with_zone_price(rows.drop("zone_id") if "zone_id" in rows.columns else rows, register, "street_name")
+        return (priced.withColumn("fine_date", F.col("ts"))
+                      .withColumn("payment_deadline", plus_days(F.col("ts"), policy.deadline_days))
+                      .withColumn("surcharge_rate", F.col("parking_price") * F.lit(policy.fine_multiplier))
+                      .drop("zone_id", "parking_price"))
+    if table == "ongoing_mobile_parking":
+        priced = with_price(rows, register)
+        return (priced.withColumn("start_date", F.col("ts"))
+                      .withColumn("end_date", plus_hours(F.col("ts"), policy.session_hours))
+                      .withColumn("permit_type", F.lit(policy.mobile_label))
+                      .withColumn("hourly_price", F.col("parking_price")).drop("parking_price"))
+    return rows
+
+
+def bulk_append(register: Register, table: str, rows: DataFrame, policy: Policy = DEFAULT_POLICY
+                ) -> tuple[DataFrame, DataFrame]:
+    """Append rows with explicit keys to one table, as one multi-row insert would.
+
+    Omitted columns take their defaults, insert rules fill the derived columns
+    (from the insert clock ``ts``), then a row is rejected for a NULL required
+    column ('null_required') or a key already stored or repeated in the batch
+    ('duplicate_key'). Returns (new table, rejected rows with reason).
+    """
+    key = KEY_COLUMN[table]
+    full = derive_on_insert(apply_defaults(rows, table), table, register, policy)
+    stored = getattr(register, table)
+    full = _flag_in(full, key, stored, key, "_stored_key")
+    repeated = full.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
+        .where("_n > 1").select(key, F.lit(True).alias("_repeated"))
+    full = full.join(repeated, key, "left")
+    reason = _first_reason([(_any_null(list(REQUIRED_COLUMNS[table])), "null_required"),
+                            (F.col("_stored_key") | F.coalesce(F.col("_repeated"), F.lit(False)), "duplicate_key")])
+    checked = full.withColumn("reason", reason).checkpoint(eager=True)
+    names = REGISTER_SCHEMAS[table].fieldNames()
+    appended = stored.unionByName(checked.where(F.col("reason").isNull()).select(*names))
+    return appended, checked.where(F.col("reason").isNotNull()).drop("_stored_key", "_repeated")
