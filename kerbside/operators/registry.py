@@ -429,8 +429,9 @@ def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = D
     """Apply one batch of register requests of all kinds; returns the new register and outcomes.
 
     Each kind is handled by its operator in (ts, request_id) order; kinds follow
-    ``KIND_ORDER``. Changed tables are checkpointed after each kind so the
-    plan does not grow with the number of kinds. Unknown kinds are 'bad_kind'.
+    ``KIND_ORDER``. The
+    operators checkpoint their per-request results; the tables are
+    materialised once per batch by the caller. Unknown kinds are 'bad_kind'.
     """
     reqs = reqs.checkpoint(eager=True)
     present = {r["kind"] for r in reqs.select("kind").distinct().collect()}
@@ -441,10 +442,8 @@ def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = D
             continue
         part = reqs.where(F.col("kind") == kind)
         result, changes = OPERATORS[kind](part, register)
-        result = result.checkpoint(eager=True)
-        outcomes.append(_outcomes(kind, part, result, changes).checkpoint(eager=True))
-        tables = {name: df.checkpoint(eager=True) for name, df in changes.items() if not name.startswith("_")}
-        register = register.replace(**tables)
+        outcomes.append(_outcomes(kind, part, result, changes))
+        register = register.replace(**{name: df for name, df in changes.items() if not name.startswith("_")})
     return register, reduce(lambda a, b: a.unionByName(b), outcomes)
 
 

@@ -284,11 +284,12 @@ def apply_registry_requests(spark: SparkSession, base: str, chunk_days: int = 7)
     chunks = sorted(r["_chunk"] for r in reqs.select("_chunk").distinct().collect())
     outcomes = None
     for i, c in enumerate(chunks):
+        before = reg.tables()
         reg, outcome = ops.apply_registry_batch(reqs.where(F.col("_chunk") == c).drop("_chunk"), reg)
-        written = {}
-        for name, table in reg.tables().items():
-            written[name] = out.write(table, f"register_{i}/{name}")
-        reg = reg.replace(**written)
+        # Only tables the chunk changed are written; the others keep their source.
+        changed = {name: out.write(table, f"register_{i}/{name}")
+                   for name, table in reg.tables().items() if table is not before[name]}
+        reg = reg.replace(**changed)
         outcome = out.write(outcome, f"outcomes/chunk={i}")
         outcomes = outcome if outcomes is None else outcomes.unionByName(outcome)
     if outcomes is None:

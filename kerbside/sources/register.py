@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,37 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Footer schemas and small-table decisions already checked in this process,
+# keyed by path and the file's modification time.
+_FOOTERS: dict[tuple, dict] = {}
+_SMALL: dict[tuple, bool] = {}
+
+
+def _stamp(path: str) -> tuple | None:
+    """(path, mtime) for a local file or folder; None where the path is remote."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return None
+    return (path, os.path.getmtime(local))
+
+
+def _footer_schema(spark: SparkSession, path: str) -> dict:
+    stamp = _stamp(path)
+    if stamp is not None and stamp in _FOOTERS:
+        return _FOOTERS[stamp]
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    if stamp is not None:
+        _FOOTERS[stamp] = found
+    return found
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with a declared schema, failing on a missing or mistyped column.
 
     The file schema comes from the Parquet footers only; the data is then read
     with the declared schema so that no type is ever inferred.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    found = _footer_schema(spark, path)
     for field in schema.fields:
         if field.name not in found:
             raise SchemaMismatch(f"{path}: missing column {field.name}")
@@ -72,9 +97,18 @@ class Register:
         return Register(**{**self.tables(), **changes})
 
     def small(self, name: str) -> DataFrame:
-        """A reference table, broadcast when its size is proven small (checked once)."""
+        """A reference table, broadcast when its size is proven small (checked once per file)."""
         if name not in self._small:
-            self._small[name] = small(getattr(self, name))
+            df = getattr(self, name)
+            files = df.inputFiles()
+            stamp = _stamp(files[0]) if len(files) == 1 else None
+            if stamp is not None and stamp in _SMALL:
+                self._small[name] = F.broadcast(df) if _SMALL[stamp] else df
+            else:
+                decided = small(df)
+                if stamp is not None:
+                    _SMALL[stamp] = decided is not df
+                self._small[name] = decided
         return self._small[name]
 
     @property
