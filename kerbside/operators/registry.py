@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -443,10 +444,43 @@ def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = D
         part = reqs.where(F.col("kind") == kind)
         result, changes = OPERATORS[kind](part, register)
         outcomes.append(_outcomes(kind, part, result, changes))
-        register = register.replace(**{name: df for name, df in changes.items() if not name.startswith("_")})
+        # Later kinds read these tables several times; keep one evaluated copy
+        # (memory, spilling to disk) instead of re-running the earlier kinds.
+        tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in changes.items()
+                  if not name.startswith("_")}
+        register = register.replace(**tables)
     return register, reduce(lambda a, b: a.unionByName(b), outcomes)
 
 
+def chunk_of(ts: Column, chunk_days: int) -> Column:
+    """Consecutive spans of ``chunk_days`` UTC days, numbered in time order."""
+    return F.floor(F.unix_seconds(ts) / F.lit(chunk_days * 86400)).cast("long")
+
+
+def apply_in_chunks(reqs: DataFrame, register: Register, save, chunk_days: int = 14,
+                    policy: Policy = DEFAULT_POLICY) -> tuple[Register, list[DataFrame]]:
+    """Apply requests chunk by chunk in time order; ``save(i, name, df)`` materialises each changed table.
+
+    Between chunks the arrival order is exact; a chunk is one batch for
+    ``apply_registry_batch``. Saving after each chunk cuts the lineage, and the
+    evaluated copies of the chunk are released once saved.
+    """
+    reqs = reqs.withColumn("_chunk", chunk_of(F.col("ts"), chunk_days)).checkpoint(eager=True)
+    chunks = sorted(r["_chunk"] for r in reqs.select("_chunk").distinct().collect())
+    outcomes = []
+    for i, c in enumerate(chunks):
+        before = register.tables()
+        register, outcome = apply_registry_batch(reqs.where(F.col("_chunk") == c).drop("_chunk"), register, policy)
+        changed = {name: save(i, name, table) for name, table in register.tables().items()
+                   if table is not before[name]}
+        outcomes.append(save(i, "_outcomes", outcome))
+        for name, table in register.tables().items():
+            if table is not before[name]:
+                table.unpersist()
+        register = register.replace(**changed)
+    return register, outcomes
+
+
 # --- bulk appends -----------------------------------------------------------------------------------
 
 # Defaults of omitted columns; every other omitted column is NULL.

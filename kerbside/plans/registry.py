@@ -268,7 +268,7 @@ FROM k
 """
 
 
-def apply_registry_requests(spark: SparkSession, base: str, chunk_days: int = 7) -> DataFrame:
+def apply_registry_requests(spark: SparkSession, base: str, chunk_days: int = 14) -> DataFrame:
     """The whole register change feed applied in arrival order, chunk by chunk.
 
     Chunks are consecutive spans of ``chunk_days`` UTC days of ts; between
@@ -277,21 +277,12 @@ def apply_registry_requests(spark: SparkSession, base: str, chunk_days: int = 7)
     folder, and the last one is the new snapshot. Returns one outcome per request.
     """
     reg = register(spark, base)
-    reqs = requests(spark, base, "registry_requests")
     out = Outputs(spark, "apply_registry_requests")
-    chunk = F.floor(F.unix_seconds(F.col("ts")) / F.lit(chunk_days * 86400)).cast("long")
-    reqs = out.write(reqs.withColumn("_chunk", chunk), "requests")
-    chunks = sorted(r["_chunk"] for r in reqs.select("_chunk").distinct().collect())
-    outcomes = None
-    for i, c in enumerate(chunks):
-        before = reg.tables()
-        reg, outcome = ops.apply_registry_batch(reqs.where(F.col("_chunk") == c).drop("_chunk"), reg)
-        # Only tables the chunk changed are written; the others keep their source.
-        changed = {name: out.write(table, f"register_{i}/{name}")
-                   for name, table in reg.tables().items() if table is not before[name]}
-        reg = reg.replace(**changed)
-        outcome = out.write(outcome, f"outcomes/chunk={i}")
-        outcomes = outcome if outcomes is None else outcomes.unionByName(outcome)
-    if outcomes is None:
+
+    def save(i: int, name: str, df: DataFrame) -> DataFrame:
+        return out.write(df, f"outcomes/chunk={i}" if name == "_outcomes" else f"register_{i}/{name}")
+
+    reg, outcomes = ops.apply_in_chunks(requests(spark, base, "registry_requests"), reg, save, chunk_days)
+    if not outcomes:
         return spark.createDataFrame([], ops.OUTCOME_SCHEMA)
-    return outcomes
+    return spark.read.parquet(out.path("outcomes")).select(*ops.OUTCOME_SCHEMA.fieldNames())
