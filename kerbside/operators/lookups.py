@@ -42,16 +42,20 @@ def resolve_price(requests: DataFrame, register: Register, street_col: str = "st
             .select("request_id", "zone_id", "parking_price"))
 
 
-def resolve_owner(requests: DataFrame, owners: DataFrame) -> DataFrame:
-    """Owner named by first and last name: lowest matching id and the number of namesakes.
+def resolve_owner(requests: DataFrame, owners: DataFrame,
+                  on: tuple[str, ...] = ("first_name", "last_name")) -> DataFrame:
+    """Owner named by the ``on`` columns (first and last name by default, optionally
+    narrowed by street, email or phone): lowest matching id and the number of matches.
 
-    Owners are aggregated per name first (partial aggregation, so a very common
-    name costs one row per task), then joined to the requests.
+    Owners are aggregated per key first (partial aggregation, so a very common
+    name costs one row per task), then joined to the requests. NULL matches nothing.
     """
-    names = (owners.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-                   .groupBy("first_name", "last_name")
-                   .agg(F.min("id").alias("owner_id"), F.count(F.lit(1)).alias("match_count")))
-    out = requests.select("request_id", "first_name", "last_name").join(names, ["first_name", "last_name"], "left")
+    keys = list(on)
+    present = owners
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    names = present.groupBy(*keys).agg(F.min("id").alias("owner_id"), F.count(F.lit(1)).alias("match_count"))
+    out = requests.select("request_id", *keys).join(names, keys, "left")
     return out.select("request_id", "owner_id",
                       F.coalesce(F.col("match_count"), F.lit(0)).cast("long").alias("match_count"))
 

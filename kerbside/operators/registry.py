@@ -22,6 +22,7 @@ from kerbside.functions.timecols import event_day, permit_expiry, plus_days, plu
 from kerbside.operators.firstcome import arrival_order, resolve_first_come
 from kerbside.operators.ids import dense_ids, max_value
 from kerbside.operators.lookups import resolve_owner, with_price, with_zone_price
+from kerbside.functions.plates import plate_format_ok
 from kerbside.operators.quality import weight_ok
 from kerbside.policy import DEFAULT_POLICY, Policy
 from kerbside.sources.register import Register
@@ -91,17 +92,25 @@ def _car_checks(r: DataFrame, register: Register, policy: Policy) -> DataFrame:
     return _flag_in(r, "plate_number", register.car_data, "plate_number", "_stored_car")
 
 
+def _plate_check(policy: Policy) -> list[tuple[Column, str]]:
+    """With the policy's plate check on, a plate that is not three capitals, a hyphen
+    and three digits is rejected as 'bad_plate' (after the missing-field check)."""
+    if not policy.check_plate_format:
+        return []
+    return [(~plate_format_ok(F.col("plate_number")), "bad_plate")]
+
+
 def add_cars(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLICY
              ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Cars of known owners; weight bounds and plate uniqueness are checked."""
     r = reqs.select("request_id", "ts", *CAR_COLUMNS)
     r = _car_checks(r, register, policy)
     r = _flag_in(r, "owner_id", register.owners, "id", "_known_owner")
-    static = [(_any_null(CAR_COLUMNS), "missing_field"), (~weight_ok(F.col("weight"), policy), "bad_weight"),
-              (~F.col("_known_owner"), "unknown_owner"), (F.col("_stored_car"), "duplicate_plate")]
-    r = r.withColumn("_ok", _first_reason(static).isNull())
+    static = [(_any_null(CAR_COLUMNS), "missing_field"), *_plate_check(policy),
+              (~weight_ok(F.col("weight"), policy), "bad_weight"), (~F.col("_known_owner"), "unknown_owner")]
+    r = r.withColumn("_ok", _first_reason(static + [(F.col("_stored_car"), "duplicate_plate")]).isNull())
     r = resolve_first_come(r, "_ok", ["plate_number"])
-    reason = _first_reason(static[:3] + [(F.col("_stored_car") | F.col("dup_plate_number"), "duplicate_plate")])
+    reason = _first_reason(static + [(F.col("_stored_car") | F.col("dup_plate_number"), "duplicate_plate")])
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).checkpoint(eager=True)
     new = r.where("accepted").select(*CAR_COLUMNS)
     return r.select("request_id", "accepted", "reason"), {"car_data": register.car_data.unionByName(new)}
@@ -113,12 +122,11 @@ def issue_permits(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_
     r = reqs.select("request_id", "ts", "plate_number", "permit_type", "zone_id")
     r = _flag_in(r, "plate_number", register.car_data, "plate_number", "_known_car")
     r = _flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
-    static = [(_any_null(["plate_number", "permit_type", "zone_id"]), "missing_field"),
-              (~F.col("permit_type").isin(*policy.permit_types), "bad_type"),
-              (~F.col("_known_car"), "unknown_car"), (F.col("_stored_permit"), "duplicate_plate")]
-    r = r.withColumn("_ok", _first_reason(static).isNull())
+    static = [(_any_null(["plate_number", "permit_type", "zone_id"]), "missing_field"), *_plate_check(policy),
+              (~F.col("permit_type").isin(*policy.permit_types), "bad_type"), (~F.col("_known_car"), "unknown_car")]
+    r = r.withColumn("_ok", _first_reason(static + [(F.col("_stored_permit"), "duplicate_plate")]).isNull())
     r = resolve_first_come(r, "_ok", ["plate_number"])
-    reason = _first_reason(static[:3] + [(F.col("_stored_permit") | F.col("dup_plate_number"), "duplicate_plate")])
+    reason = _first_reason(static + [(F.col("_stored_permit") | F.col("dup_plate_number"), "duplicate_plate")])
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     r = _numbered(r, max_value(register.parking_permits, "id"), "permit_id")
     start, end = _permit_dates(F.col("ts"))
@@ -144,13 +152,13 @@ def register_new_owners(reqs: DataFrame, register: Register, policy: Policy = DE
     m_permit = _any_null(["permit_type", "zone_id"])
     bad_t = ~F.col("permit_type").isin(*policy.permit_types)
     static = [(m_owner, "missing_field"), (F.col("_stored_email"), "duplicate_email"), (m_car, "missing_field"),
-              (bad_w, "bad_weight"), (F.col("_stored_car"), "duplicate_plate"), (m_permit, "missing_field"),
+              *_plate_check(policy), (bad_w, "bad_weight"), (F.col("_stored_car"), "duplicate_plate"), (m_permit, "missing_field"),
               (bad_t, "bad_type"), (F.col("_stored_permit"), "duplicate_plate")]
     r = r.withColumn("_ok", _first_reason(static).isNull())
     r = resolve_first_come(r, "_ok", ["email", "plate_number"])
     reason = _first_reason([(m_owner, "missing_field"),
                             (F.col("_stored_email") | F.col("dup_email"), "duplicate_email"),
-                            (m_car, "missing_field"), (bad_w, "bad_weight"),
+                            (m_car, "missing_field"), *_plate_check(policy), (bad_w, "bad_weight"),
                             (F.col("_stored_car") | F.col("dup_plate_number"), "duplicate_plate"),
                             (m_permit, "missing_field"), (bad_t, "bad_type"),
                             (F.col("_stored_permit"), "duplicate_plate")])
@@ -194,11 +202,11 @@ def register_existing_owners(reqs: DataFrame, register: Register, policy: Policy
     m_permit = _any_null(["permit_type", "zone_id"])
     bad_t = ~F.col("permit_type").isin(*policy.permit_types)
     tail = [(m_permit, "missing_field"), (bad_t, "bad_type"), (F.col("_stored_permit"), "duplicate_plate")]
-    static = owner_checks + [(m_car, "missing_field"), (bad_w, "bad_weight"),
+    static = owner_checks + [(m_car, "missing_field"), *_plate_check(policy), (bad_w, "bad_weight"),
                              (F.col("_stored_car"), "duplicate_plate")] + tail
     r = r.withColumn("_ok", _first_reason(static).isNull())
     r = resolve_first_come(r, "_ok", ["plate_number"])
-    reason = _first_reason(owner_checks + [(m_car, "missing_field"), (bad_w, "bad_weight"),
+    reason = _first_reason(owner_checks + [(m_car, "missing_field"), *_plate_check(policy), (bad_w, "bad_weight"),
                                            (F.col("_stored_car") | F.col("dup_plate_number"), "duplicate_plate")]
                            + tail)
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
