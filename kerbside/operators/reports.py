@@ -181,3 +181,20 @@ def deletion_blockers(register: Register) -> DataFrame:
              .join(register.small("zone_prices").select("zone_id"), "zone_id", "left_semi")
              .select(F.lit("zone").alias("kind"), F.col("zone_id").cast("string").alias("parent_key"), "references"))
     return officers.unionByName(streets).unionByName(zones).where(F.col("references") > 0)
+
+
+def permit_renewals_due(register: Register, day: dt.date, days: int) -> DataFrame:
+    """Permits ending from ``day`` to ``days`` days later, with the car owner's contacts.
+
+    Only permits of registered cars whose owner exists are listed; days_left
+    counts from ``day`` to the end day.
+    """
+    window_end = day + dt.timedelta(days=days)
+    due = register.parking_permits.where((F.col("end_date") >= F.lit(day)) & (F.col("end_date") <= F.lit(window_end)))
+    owners = register.owners.select(F.col("id").alias("owner_id"), "first_name", "last_name", "email", "phone")
+    return (due.select(F.col("id").alias("permit_id"), "plate_number", "permit_type", "zone_id", "end_date")
+               .join(register.car_data.select("plate_number", "owner_id"), "plate_number")
+               .join(owners, "owner_id")
+               .select("permit_id", "plate_number", "permit_type", "zone_id", "end_date", "owner_id", "first_name",
+                       "last_name", "email", "phone",
+                       F.datediff(F.col("end_date"), F.lit(day)).cast("long").alias("days_left")))

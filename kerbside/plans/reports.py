@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.operators import lookups
 from kerbside.operators import reports as ops
 from kerbside.operators.fines import fines_between
-from kerbside.plans.common import MONTH_AS_OF, PERMIT_DAY, REPORT_AS_OF, SUMMER_END, SUMMER_START, register, requests
+from kerbside.plans.common import (EXPORT_AS_OF, MONTH_AS_OF, PERMIT_DAY, REPORT_AS_OF, SUMMER_END, SUMMER_START,
+                                   register, requests)
 
 
 def permits_per_zone(spark: SparkSession, base: str) -> DataFrame:
@@ -92,6 +93,11 @@ def permit_expiry_after_years(spark: SparkSession, base: str) -> DataFrame:
     return ops.permit_expiry_after_years(register(spark, base).parking_permits, 2)
 
 
+def permit_renewals_due(spark: SparkSession, base: str) -> DataFrame:
+    """Permits ending within 30 days of the export day, with owner contacts for renewal notices."""
+    return ops.permit_renewals_due(register(spark, base), EXPORT_AS_OF.date(), 30)
+
+
 def deletion_blockers(spark: SparkSession, base: str) -> DataFrame:
     """Officers, streets and zones that other rows still refer to."""
     return ops.deletion_blockers(register(spark, base))
@@ -245,3 +251,10 @@ SELECT c.plate_number, o.id AS owner_id, o.first_name, o.last_name, o.company_na
        p.start_date, p.end_date
 FROM car_data c JOIN owners o ON o.id = c.owner_id JOIN parking_permits p ON p.plate_number = c.plate_number
 """
+
+PERMIT_RENEWALS_DUE_SQL = """
+SELECT p.id AS permit_id, p.plate_number, p.permit_type, p.zone_id, p.end_date, o.id AS owner_id, o.first_name,
+       o.last_name, o.email, o.phone, CAST(p.end_date - DATE '2024-01-15' AS BIGINT) AS days_left
+FROM parking_permits p JOIN car_data c ON c.plate_number = p.plate_number JOIN owners o ON o.id = c.owner_id
+WHERE p.end_date >= DATE '2024-01-15' AND p.end_date <= DATE '2024-02-14'
+"""
