@@ -149,3 +149,29 @@ def sessions_for_plates(checks: DataFrame, sessions: DataFrame) -> DataFrame:
     req = checks.where(F.col("plate_number").isNotNull()).select("request_id", "plate_number")
     return (req.join(sessions.select("id", "plate_number", "zone_id", "start_date", "end_date"), "plate_number")
                .select("request_id", "id", "zone_id", "start_date", "end_date"))
+
+
+def officer_daily_workload(checks: DataFrame, issues: DataFrame, register: Register, log: DataFrame | None,
+                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per officer (as stored) and UTC day: checks made, checks that found nothing
+    valid (verdict 'none') and fine issue requests sent.
+
+    The three counts are aggregated separately per (officer, day), then combined
+    by a union and one more aggregate rather than by outer joins.
+    """
+    verdicts = authorization_verdict(checks, register, log, policy).select("request_id", "verdict")
+    checked = (checks.select("request_id", "officer_id", event_day(F.col("ts")).alias("day"))
+               .join(verdicts, "request_id", "left")
+               .groupBy("officer_id", "day")
+               .agg(F.count(F.lit(1)).alias("checks"),
+                    F.sum((F.col("verdict") == "none").cast("long")).alias("_uncovered")))
+    sent = (issues.groupBy("officer_id", event_day(F.col("ts")).alias("day"))
+                  .agg(F.count(F.lit(1)).alias("fine_requests")))
+    z = F.lit(0).cast("long")
+    parts = checked.select("officer_id", "day", "checks", "_uncovered", z.alias("fine_requests")) \
+        .unionByName(sent.select("officer_id", "day", z.alias("checks"), z.alias("_uncovered"),
+                                 "fine_requests"))
+    return (parts.groupBy("officer_id", "day")
+                 .agg(F.sum("checks").cast("long").alias("checks"),
+                      F.sum("fine_requests").cast("long").alias("fine_requests"),
+                      F.sum("_uncovered").cast("long").alias("checks_without_cover")))

@@ -37,6 +37,13 @@ def fine_candidates(spark: SparkSession, base: str) -> DataFrame:
                                        requests(spark, base, "fine_requests", "issue"))
 
 
+def officer_daily_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Checks, checks that found nothing valid, and fine requests per officer and day."""
+    return enforcement.officer_daily_workload(requests(spark, base, "patrol_checks"),
+                                              requests(spark, base, "fine_requests", "issue"),
+                                              register(spark, base), requests(spark, base, "session_log"))
+
+
 def covered_fines(spark: SparkSession, base: str) -> DataFrame:
     """Stored fines issued while a valid permit or session covered the car."""
     return enforcement.covered_fines(register(spark, base))
@@ -173,3 +180,15 @@ GROUP BY r.request_id
 OWNERS_OF_PLATES_SQL = """
 SELECT DISTINCT f.plate_number, c.owner_id FROM issued_fines f JOIN car_data c ON c.plate_number = f.plate_number
 """
+
+OFFICER_DAILY_WORKLOAD_SQL = _VERDICTS + """,
+issues AS (SELECT DISTINCT request_id, date_trunc('second', ts) AS ts, officer_id FROM fine_requests
+           WHERE kind = 'issue'),
+a AS (SELECT officer_id, CAST(ts AS DATE) AS day, count(*) AS checks,
+             sum(CASE WHEN verdict = 'none' THEN 1 ELSE 0 END) AS none_checks, 0 AS fine_requests FROM v GROUP BY 1, 2
+      UNION ALL
+      SELECT officer_id, CAST(ts AS DATE), 0, 0, count(*) FROM issues GROUP BY 1, 2)
+SELECT officer_id, day, CAST(sum(checks) AS BIGINT) AS checks, CAST(sum(fine_requests) AS BIGINT) AS fine_requests,
+       CAST(sum(none_checks) AS BIGINT) AS checks_without_cover
+FROM a GROUP BY 1, 2
+"""
