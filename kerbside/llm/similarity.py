@@ -35,6 +35,8 @@ FIRST_SPLIT = 2
 BUCKET = 256
 SPLITS = 2
 PATHS = 2
+#: Buckets that stay larger than this are compared in pairs of blocks of about this size.
+BLOCK = 1024
 
 _MULTIPLIERS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _SETS = f"doc_id long, set_key long, n_grams int, grams binary, {', '.join(f't{i} long' for i in range(TOKENS))}"
@@ -218,7 +220,7 @@ def similar_texts(docs: DataFrame, text: str = "text", id_col: str = "doc_id", n
         *[F.min(f"t{i}").alias(f"t{i}") for i in range(TOKENS)]), "similarity-entries")
     runs = _runs(similarity, recall)
     places = stored(bucket_entries(entries, runs, bucket_size), "similarity-places")
-    compared = stored(_compared(places, entries, sets, runs * PATHS ** SPLITS, similarity, bucket_size), "similarity-links")
+    compared = stored(_compared(places, entries, sets, runs * PATHS ** SPLITS, similarity), "similarity-links")
 
     classes = connected_components(compared.select("set_key", "root"))
     known = (entries.select("set_key", "first_id", "copies")
@@ -248,14 +250,13 @@ def one_of_each(docs: DataFrame, text: str = "text", id_col: str = "doc_id") ->
     return rest.union(once.dropDuplicates([id_col]))
 
 
-def _compared(places: DataFrame, entries: DataFrame, sets: DataFrame, slots: int, similarity: float,
-              bucket_size: int) -> DataFrame:
-    """(set_key, root, links) from each bucket; buckets over the size are compared in pairs of blocks."""
+def _compared(places: DataFrame, entries: DataFrame, sets: DataFrame, slots: int, similarity: float) -> DataFrame:
+    """(set_key, root, links) from each bucket; large buckets are compared in pairs of blocks."""
     of_entry = places.groupBy("set_key").agg(F.collect_list(F.struct("path", "bucket")).alias("_at")).select(
         "set_key", F.col("_at.path").alias("paths"), F.col("_at.bucket").alias("buckets"))
     members = (of_entry.join(entries.select("set_key", "first_id", "copies"), "set_key")
                        .join(sets.select("set_key", F.col("doc_id").alias("first_id"), "grams"), ["set_key", "first_id"]))
-    blocks = F.ceil(F.col("size") / bucket_size).cast("int")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks).cast("int")
     pairs = F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, block) AS low, greatest(b, block) AS high))")
     spread = (places.withColumn("blocks", blocks).withColumn("block", block)
