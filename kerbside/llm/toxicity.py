@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.words import Words, words_of
 
 #: Labelled texts that the fit reads at most, nearly; they are chosen by a hash of their id.
-SAMPLE = 10_000
+SAMPLE = 5_000
 FEATURE_BITS = 18
 NO_FEATURE = 0
 PREFIXES = (4, 5, 6)
@@ -64,6 +64,14 @@ def _sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return total[end] - total[start]
 
 
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each word's weight, summed over its kinds of features one at a time to save memory."""
+    score = weights[features[0]]
+    for kind in features[1:]:
+        score += weights[kind]
+    return score
+
+
 def _chances(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Chance of exceeding each threshold."""
     return 1 / (1 + np.exp(np.clip(thresholds[None, :] - score[:, None], -30, 30)))
@@ -80,12 +88,12 @@ def _fit_passages(features: np.ndarray, start: np.ndarray, end: np.ndarray, rank
     owner = np.repeat(np.arange(len(start)), length)
     word = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length - start, length)
     own, heads = features[:, word], np.cumsum(length) - length
-    found = np.stack([np.bincount(kind, minlength=len(weights)) for kind in own]).sum(axis=0)
+    found = sum(np.bincount(kind, minlength=len(weights)) for kind in own)
     pace = common / (0.25 * len(own) * PASSAGE * (found + 3 * LEAST_TEXTS) / 4)
     speed, speed_t = np.zeros(len(weights)), np.zeros(len(thresholds))
     row, cuts = np.arange(len(start)), len(thresholds)
     for _ in range(steps):
-        score = np.add.reduceat(weights[own].sum(axis=0), heads)
+        score = np.add.reduceat(_scores(weights, own), heads)
         # A grade's likelihood is the difference of the chances to exceed its two thresholds.
         chance = np.pad(_chances(score, thresholds), ((0, 0), (1, 1)), constant_values=((0, 0), (1, 0)))
         upper, lower = chance[row, rank], chance[row, rank + 1]
@@ -103,7 +111,7 @@ def _fit_passages(features: np.ndarray, start: np.ndarray, end: np.ndarray, rank
 
 
 def fit_severity(texts: pa.Array, grades: np.ndarray, rounds: int = ROUNDS, steps: int = STEPS) -> Severity:
-    """Fits the regression to passages: first to every other one, then, round by round, to each text's worst.
+    """Fits the regression to passages: first to every fourth, then, round by round, to each text's worst.
 
     With no more than one grade among the labels the model predicts that grade.
     """
@@ -118,19 +126,20 @@ def fit_severity(texts: pa.Array, grades: np.ndarray, rounds: int = ROUNDS, step
     weights = np.zeros(size)
     if len(known) < 2 or not len(text):
         return Severity(known[:1] or [0], weights, np.zeros(0))
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    common = np.zeros(size, dtype=bool)
-    for kind in features:
-        common |= np.bincount(np.unique(owner * size + kind) % size, minlength=size) >= LEAST_TEXTS
+    texts_with = np.zeros((len(features), size), dtype=np.int32)
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        for count, kind in zip(texts_with, features[:, a:b], strict=True):
+            count[np.unique(kind)] += 1
+    common = (texts_with >= LEAST_TEXTS).any(axis=0)
     common[NO_FEATURE] = False
     heads = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
     rank = np.searchsorted(known, grades)
     share = np.clip((rank[:, None] > np.arange(len(known) - 1)).mean(axis=0), 1e-3, 1 - 1e-3)
     thresholds = np.log(1 / share - 1)
-    chosen = np.arange(0, len(text), 2)
+    chosen = np.arange(0, len(text), 4)
     for _ in range(rounds):
         thresholds = _fit_passages(features, start[chosen], end[chosen], rank[text[chosen]], weights, thresholds, common, steps)
-        score = _sums(weights[features].sum(axis=0), start, end)
+        score = _sums(_scores(weights, features), start, end)
         best = np.repeat(np.maximum.reduceat(score, heads), np.diff(np.append(heads, len(text))))
         at = np.flatnonzero(score == best)
         chosen = at[np.unique(text[at], return_index=True)[1]]
@@ -144,7 +153,7 @@ def severities(texts: pa.Array, model: Severity) -> pa.Array:
         start, end, text = _passages(words.first)
         expected = np.full(words.last_row - words.first_row, float(model.grades[0]))
         if len(text):
-            score = _sums(model.weights[_features(words)].sum(axis=0), start, end)
+            score = _sums(_scores(model.weights, _features(words)), start, end)
             heads = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
             chance = _chances(np.maximum.reduceat(score, heads), model.thresholds)
             expected[text[heads]] += chance @ np.diff(np.array(model.grades, dtype=float))
