@@ -73,7 +73,7 @@ def _counted(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):
         languages = np.array(batch.column(0).to_pylist())
         grams = [_grams(x) for x in _texts(batch.column(1))]
         for language in np.unique(languages):

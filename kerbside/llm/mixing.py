@@ -113,18 +113,31 @@ def _memberships(texts: pa.Array, model: Domains) -> pa.Array:
     return pa.concat_arrays(parts) if parts else empty
 
 
+def _rates(chances: np.ndarray, steps: list[list[float]]) -> np.ndarray:
+    """The documents' rates after the steps: from 1 on, each adds the expected push of its domains, but never below 0."""
+    rates = np.ones(len(chances))
+    for push in steps:
+        rates = np.maximum(0, rates + chances @ np.array(push))
+    return rates
+
+
 def _rate(steps: list[list[float]]) -> Column:
-    """A document's rate after the steps: from 1 on, each adds the expected push of its domains, but never below 0."""
-    def rates(chances: pa.Array) -> pa.Array:
-        out = np.ones(len(chances))
-        for push in steps:
-            out = np.maximum(0, out + chances.flatten().to_numpy().reshape(len(chances), -1) @ np.array(push))
-        return pa.array(out)
-    return F.arrow_udf(rates, "double")(F.col("chances"))
+    """The rate, from a column of chances."""
+    def find(chances: pa.Array) -> pa.Array:
+        return pa.array(_rates(chances.flatten().to_numpy().reshape(len(chances), -1), steps))
+    return F.arrow_udf(find, "double")(F.col("chances"))
+
+
+def _text_rate(model: Domains, steps: list[list[float]], text: str) -> Column:
+    """The rate, from a column of texts."""
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.chunked_array([_rates(_softmax(_logits(_features(words), model.weights)), steps)
+                                 for words in words_of(texts)], pa.float64()).combine_chunks()
+    return F.arrow_udf(find, "double")(F.col(text))
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS) -> Column:
-    """The rate as an expression over chances, for a table with the columns tokens and chances.
+def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS) -> list[list[float]]:
+    """The steps that lead to the rates, for a table with the columns tokens and chances.
 
     The total is the smallest for which no domain but those in ``spare`` loses tokens. A domain that
     the corpus lacks stays short of its target, whatever the rates.
@@ -142,7 +155,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], st
         taken.append([(g - r) / n if n > 0 else 0.0 for r, g, n in zip(reached, goal, now, strict=True)])
         mass = [F.sum(F.col("tokens") * F.col("_rate") * F.col("chances")[k]) for k in range(len(names))]
         reached = [x or 0.0 for x in members.withColumn("_rate", _rate(taken)).agg(*mass).first()]
-    return _rate(taken)
+    return taken
 
 
 def _copies(rate: Column, key: Column) -> Column:
@@ -164,7 +177,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], spare:
     members = stored(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("_key"), find(F.col(text)).alias("found"))
                          .select("doc_id", "_key", "found.*"), "domain-chances")
     names = F.array(*[F.lit(n) for n in model.names])
-    return (members.withColumn("rate", fit_rates(members, targets, set(spare))).withColumn("chance", F.array_max("chances"))
+    return (members.withColumn("rate", _rate(fit_rates(members, targets, set(spare)))).withColumn("chance", F.array_max("chances"))
                    .select("doc_id", "tokens", F.element_at(names, F.array_position("chances", F.col("chance")).cast("int")).alias("domain"),
                            "chance", "rate", _copies(F.col("rate"), F.col("_key")).alias("copies")))
 
@@ -175,8 +188,7 @@ def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, flo
     model = learn_domains(docs, labelled, list(targets), text, id_col)
     find = F.arrow_udf(lambda texts: _memberships(texts, model), "tokens long, chances array<double>")
     members = stored(docs.select(find(F.col(text)).alias("found")).select("found.*"), "domain-chances")
-    rate = fit_rates(members, targets, set(spare))
-    wide = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64(id_col, text).alias("_key"), find(F.col(text)).alias("found"))
-    return (wide.select("_row", "_key", "found.*").withColumn("_rate", rate)
-                .withColumn("_copies", _copies(F.col("_rate"), F.col("_key")))
-                .where("_copies > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select("_row.*"))
+    rate = _text_rate(model, fit_rates(members, targets, set(spare)), text)
+    copies = _copies(F.col("_rate"), F.xxhash64(*[F.col("_row")[c] for c in (id_col, text)]))
+    return (docs.select(F.struct(*docs.columns).alias("_row"), rate.alias("_rate")).withColumn("_copies", copies).where("_copies > 0")
+                .select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select("_row.*"))

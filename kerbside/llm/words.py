@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit hashes, computed with numpy on the UTF-8 bytes.
 
 A word is a run of digits, letters a to z (A to Z are lowered first) and
-non-ASCII characters. Texts are handled in chunks of a few megabytes, so a
+non-ASCII characters. Texts are handled in chunks of half a megabyte, so a
 task's memory does not depend on the batch; one longer text is one chunk.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
