@@ -46,33 +46,26 @@ ENDED_BY = {"p": frozenset("""p div ul ol dl table section article h1 h2 h3 h4 h
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*')*)|[^>]*)>|<[!?/][^>]*>""", re.S)
 _MARKS = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Marks of what surrounds the furniture, such as with-sidebar.
+_LAYOUT = re.compile(r"\b(?:with|without|has|no)[-_]\w+")
 _HIDDEN = re.compile(r"""(?:\s|^)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
 class _Element:
-    __slots__ = ("dropped", "holds_main", "in_article", "name", "parent", "print", "suspect")
+    __slots__ = ("dropped", "in_article", "name", "parent", "print")
 
     def __init__(self, name: str, marks: str, parent: _Element | None):
         self.name, self.parent, self.print = name, parent, zlib.crc32(name.encode())
         self.in_article = name == "article" or parent is not None and parent.in_article
-        self.suspect = name not in MAIN - {"article"} and any(
-            not FURNITURE.isdisjoint(re.split(r"[^a-z]+", m.lower())) for m in _MARKS.findall(marks)) if marks else False
-        self.dropped = name in DROPPED or bool(marks and _HIDDEN.search(marks))
-        self.holds_main = False
-
-    def gone(self) -> bool:
-        """Whether it or an element around it is furniture; a wrapper around the article never is by its class alone."""
-        at: _Element | None = self
-        while at is not None:
-            if at.dropped or at.suspect and not at.holds_main:
-                return True
-            at = at.parent
-        return False
+        self.dropped = parent is not None and parent.dropped or name in DROPPED or bool(marks) and name not in ("body", "html") and (
+            _HIDDEN.search(marks) is not None
+            or any(not FURNITURE.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", m.lower()))) for m in _MARKS.findall(marks)))
 
 
 def page_blocks(page: str) -> list[tuple[str, list[int]]]:
     """The page's blocks of text in order, each with the subtree hashes of the elements around it that may be template."""
-    top = at = _Element("html", "", None)
+    at = _Element("html", "", None)
+    has_article = False
     blocks: list[tuple[_Element, str]] = []
     pieces: list[str] = []
     owner = at
@@ -114,11 +107,7 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
         if name in EMPTY:
             continue
         element = _Element(name, found[3], at)
-        if name == "article" and not element.gone():
-            near = element
-            while near is not None:
-                near.holds_main = True
-                near = near.parent
+        has_article |= name == "article" and not element.dropped
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, place)
             place = close.end() if close else len(page)
@@ -126,8 +115,8 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
             at = element
     add(page[place:])
     end_block()
-    blocks = [(element, text) for element, text in blocks if not element.gone()]
-    if top.holds_main:
+    blocks = [(element, text) for element, text in blocks if not element.dropped]
+    if has_article:
         blocks = [(element, text) for element, text in blocks if element.in_article]
     around: list[list[_Element]] = []
     for element, text in blocks:

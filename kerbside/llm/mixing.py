@@ -26,6 +26,8 @@ FIT_STEPS = 80
 #: Steps of the rates, and the relative miss of every target at which they stop.
 STEPS = 25
 CLOSE = 0.002
+#: The mix has at most so many times the corpus's tokens.
+GROWTH = 1.5
 
 
 class Domains(NamedTuple):
@@ -139,14 +141,15 @@ def _text_rate(model: Domains, steps: list[list[float]], text: str) -> Column:
 def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS) -> list[list[float]]:
     """The steps that lead to the rates, for a table with the columns tokens and chances.
 
-    The total is the smallest for which no domain but those in ``spare`` loses tokens. A domain that
-    the corpus lacks stays short of its target, whatever the rates.
+    The total is the smallest for which no domain but those in ``spare`` loses tokens, or GROWTH times
+    the corpus if a domain is too rare for that. A domain that the corpus lacks stays short of its target.
     """
     names = sorted(targets)
     mass = [F.sum(F.col("tokens") * F.col("chances")[k]) for k in range(len(names))]
     now = [x or 0.0 for x in members.agg(*mass).first()]
     share = [targets[n] / sum(targets.values()) for n in names]
-    total = max([now[k] / share[k] for k, n in enumerate(names) if n not in spare and share[k] > 0], default=sum(now)) or sum(now)
+    total = max([now[k] / share[k] for k, n in enumerate(names) if n not in spare and share[k] > 0], default=sum(now))
+    total = min(total or sum(now), GROWTH * sum(now))
     goal, taken = [s * total for s in share], []
     reached = now
     for _ in range(steps):
