@@ -3,10 +3,10 @@
 Owners sharing an email (ignoring case), a normalised phone, or the same
 name and street belong to one entity, transitively. Instead of emitting all
 pairs within a group, each owner is linked to its identifier values (a
-bipartite graph, one edge per owner and identifier), and the smallest owner
-id is propagated through identifiers until no label changes. Every step is
-a min aggregate, combined map-side, so a value shared by a third of all
-owners costs no more than any other.
+bipartite graph, one edge per owner and identifier), and components are found in
+rounds that grow with the logarithm of the longest chain. Every step is a min
+aggregate, combined map-side, so a value shared by a third of all owners costs
+no more than any other.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.plates import normalised_phone
+from kerbside.operators.components import connected_components
+from kerbside.session import scratch_root
 
 
 def identifier_edges(owners: DataFrame) -> DataFrame:
@@ -32,22 +34,12 @@ def identifier_edges(owners: DataFrame) -> DataFrame:
 def owner_entities(owners: DataFrame) -> DataFrame:
     """owner_id, entity_id (lowest owner id in the component) and entity_size.
 
-    Each round moves labels one owner-identifier-owner hop; rounds continue
-    until no label moves, so every component is complete.
+    Every owner is linked to the lowest owner id that shares one of its identifiers.
     """
-    edges = identifier_edges(owners.where(F.col("id").isNotNull())).checkpoint(eager=True)
-    labels = owners.where(F.col("id").isNotNull()).select(F.col("id").alias("owner_id"),
-                                                          F.col("id").alias("label")).distinct()
-    while True:
-        node_label = (edges.join(labels, "owner_id").groupBy("node").agg(F.min("label").alias("node_label")))
-        proposed = (edges.join(node_label, "node").groupBy("owner_id").agg(F.min("node_label").alias("_new")))
-        updated = (labels.join(proposed, "owner_id", "left")
-                         .select("owner_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label")))
-                                 .alias("label"), (F.col("_new") < F.col("label")).alias("_moved"))
-                         .checkpoint(eager=True))
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
-    return labels.join(sizes, "label").select("owner_id", F.col("label").alias("entity_id"), "entity_size")
+    scratch_root(owners.sparkSession)
+    edges = identifier_edges(owners.where(F.col("id").isNotNull()))
+    lowest = edges.groupBy("node").agg(F.min("owner_id").alias("lowest"))
+    itself = owners.where(F.col("id").isNotNull()).select(F.col("id").alias("owner_id"), F.col("id").alias("lowest"))
+    labels = connected_components(edges.join(lowest, "node").select("owner_id", "lowest").union(itself))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("entity_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("owner_id"), F.col("component").alias("entity_id"), "entity_size")

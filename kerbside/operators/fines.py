@@ -24,7 +24,7 @@ def classify_issues(issues: DataFrame, register: Register) -> DataFrame:
     'unknown_street'; NULL when accepted. An unpriced zone is accepted with a
     NULL amount, unlike a session start.
     """
-    officers = register.small("parking_officers").select(F.col("id").alias("officer_id"),
+    officers = register.parking_officers.select(F.col("id").alias("officer_id"),
                                                          F.lit(True).alias("_known_officer"))
     req = issues.select("request_id", "ts", "officer_id", "plate_number", "street_name")
     known = req.join(officers, "officer_id", "left")
@@ -130,7 +130,7 @@ def fines_between(fines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def fines_by_officer(fines: DataFrame, register: Register) -> DataFrame:
-    officers = register.small("parking_officers").select(F.col("id").alias("officer_id"))
+    officers = register.parking_officers.select(F.col("id").alias("officer_id"))
     return fines.join(officers, "officer_id", "left_semi").select("officer_id", "id", "fine_date")
 
 

@@ -24,27 +24,13 @@ def max_value(df: DataFrame, column: str) -> int:
     return int(value) if value is not None else 0
 
 
-# Up to this many rows are numbered by one ordered window; more use the range scan.
-SMALL_BATCH = 200_000
-
-
 def dense_ids(df: DataFrame, order: list[str], base: int, id_col: str) -> DataFrame:
     """Add ``id_col`` = base + 1, base + 2, ... following the order columns.
 
-    The order columns must be unique together (ts and request_id are). A set
-    proven to hold at most ``SMALL_BATCH`` rows is checkpointed and numbered by
-    one ordered window, which is exact and cheap at that size; larger sets use
-    the range-partitioned scan, which never puts more than one range in a task.
+    The order columns must be unique together (ts and request_id are). No task ever
+    holds more than one range of rows.
     """
-    spark = df.sparkSession
-    scratch_root(spark)
-    fixed = df.checkpoint(eager=True)
-    if fixed.limit(SMALL_BATCH + 1).count() <= SMALL_BATCH:
-        return fixed.withColumn(id_col, F.lit(base) + F.row_number().over(Window.orderBy(*order)))
-    return _ranged_ids(fixed, order, base, id_col)
-
-
-def _ranged_ids(df: DataFrame, order: list[str], base: int, id_col: str) -> DataFrame:
+    scratch_root(df.sparkSession)
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     part_id = F.spark_partition_id()

@@ -1,7 +1,7 @@
 """Street, zone, price and owner lookups.
 
 Streets, prices and officers are reference tables of fixed size; they are
-broadcast after a size check (see ``Register.small``), so the lookups add no
+which Spark broadcasts while they are small in bytes, so the lookups add no
 shuffle to the big side. Texts are compared exactly as stored: case,
 spaces and Unicode form all matter.
 """
@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.sources.register import Register, small
+from kerbside.sources.register import Register
 
 
 def with_zone(df: DataFrame, register: Register, street_col: str = "street") -> DataFrame:
     """Add ``zone_id`` of the street named in ``street_col``; NULL when unknown."""
-    streets = register.small("street_names").where(F.col("street").isNotNull()) \
+    streets = register.street_names.where(F.col("street").isNotNull()) \
         .select(F.col("street").alias("_street"), F.col("zone_id"))
     return df.join(streets, df[street_col] == streets["_street"], "left").drop("_street")
 
 
 def with_price(df: DataFrame, register: Register) -> DataFrame:
     """Add the current ``parking_price`` of ``zone_id``; NULL when the zone has none."""
-    prices = register.small("zone_prices").select("zone_id", "parking_price")
+    prices = register.zone_prices.select("zone_id", "parking_price")
     return df.join(prices, "zone_id", "left")
 
 
@@ -99,26 +99,13 @@ def price_history(register: Register, changes: DataFrame) -> DataFrame:
 
 
 def price_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """The price in force for each request's zone at its ts.
+    """The price in force for each request's zone at its ts; NULL where the zone has none.
 
-    The history is a small table of periods; broadcast after a size check, the
-    lookup is a broadcast join on zone with a range condition, so the large
-    side is never shuffled. A history too large to broadcast falls back to a
-    day-bucketed equi-join (periods exploded over the days they touch).
+    The history is joined as one row per zone that holds all its price periods, so a request
+    meets one row, however often prices change.
     """
-    if small(history) is not history:
-        return _range_join(requests, history)
-    day_lo = F.greatest(F.to_date("valid_from"), F.lit("2000-01-01").cast("date"))
-    day_hi = F.least(F.to_date("valid_to"), F.lit("2100-01-01").cast("date"))
-    bucketed = history.withColumn("_day", F.explode(F.sequence(day_lo, day_hi)))
-    req = requests.withColumn("_day", F.to_date("ts"))
-    cond = ((req["zone_id"] == bucketed["_z"]) & (req["_day"] == bucketed["_d"])
-            & (bucketed["valid_from"] <= req["ts"]) & (req["ts"] < bucketed["valid_to"]))
-    b = bucketed.withColumnRenamed("zone_id", "_z").withColumnRenamed("_day", "_d")
-    return req.join(b, cond, "left").drop("_z", "_d", "_day", "valid_from", "valid_to")
-
-
-def _range_join(requests: DataFrame, hist: DataFrame) -> DataFrame:
-    h = hist.select(F.col("zone_id").alias("_z"), "valid_from", "valid_to", "parking_price")
-    cond = ((requests["zone_id"] == h["_z"]) & (h["valid_from"] <= requests["ts"]) & (requests["ts"] < h["valid_to"]))
-    return requests.join(F.broadcast(h), cond, "left").drop("_z", "valid_from", "valid_to")
+    periods = (history.where("valid_from < valid_to").groupBy("zone_id")
+                      .agg(F.collect_list(F.struct("valid_from", "valid_to", "parking_price")).alias("_periods")))
+    in_force = F.filter("_periods", lambda p: (p["valid_from"] <= F.col("ts")) & (F.col("ts") < p["valid_to"]))
+    return (requests.join(periods, "zone_id", "left")
+                    .withColumn("parking_price", F.get(in_force, F.lit(0))["parking_price"]).drop("_periods"))

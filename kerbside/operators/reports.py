@@ -169,16 +169,16 @@ def deletion_blockers(register: Register) -> DataFrame:
     """Officers, streets and priced zones still referred to, with the number of references."""
     fines = register.issued_fines
     officers = (fines.groupBy("officer_id").agg(F.count(F.lit(1)).alias("references"))
-                     .join(register.small("parking_officers").select(F.col("id").alias("officer_id")), "officer_id",
+                     .join(register.parking_officers.select(F.col("id").alias("officer_id")), "officer_id",
                            "left_semi")
                      .select(F.lit("officer").alias("kind"), F.col("officer_id").cast("string").alias("parent_key"),
                              "references"))
     streets = (fines.groupBy("street_name").agg(F.count(F.lit(1)).alias("references"))
-                    .join(register.small("street_names").where(F.col("street").isNotNull())
+                    .join(register.street_names.where(F.col("street").isNotNull())
                           .select(F.col("street").alias("street_name")), "street_name", "left_semi")
                     .select(F.lit("street").alias("kind"), F.col("street_name").alias("parent_key"), "references"))
     zones = (register.ongoing_mobile_parking.groupBy("zone_id").agg(F.count(F.lit(1)).alias("references"))
-             .join(register.small("zone_prices").select("zone_id"), "zone_id", "left_semi")
+             .join(register.zone_prices.select("zone_id"), "zone_id", "left_semi")
              .select(F.lit("zone").alias("kind"), F.col("zone_id").cast("string").alias("parent_key"), "references"))
     return officers.unionByName(streets).unionByName(zones).where(F.col("references") > 0)
 

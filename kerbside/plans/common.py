@@ -23,8 +23,8 @@ def register(spark: SparkSession, base: str) -> Register:
 
 def requests(spark: SparkSession, base: str, feed: str, kind: str | None = None) -> DataFrame:
     """Distinct requests of a feed (one row per request_id), optionally of one kind."""
-    df = distinct_requests(load_feed(spark, base, feed))
-    return df.where(df["kind"] == kind) if kind is not None else df
+    df = load_feed(spark, base, feed)
+    return distinct_requests(df.where(df["kind"] == kind) if kind is not None else df)
 
 
 class Outputs:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,6 @@ from kerbside.functions.timecols import whole_seconds
 from kerbside.session import ensure_utc
 from kerbside.sources.schemas import FEED_SCHEMAS, REGISTER_SCHEMAS
 
-# A side is broadcast only when it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
@@ -32,10 +28,8 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Footer schemas and small-table decisions already checked in this process,
-# keyed by path and the file's modification time.
+# Footer schemas already checked in this process, keyed by path and the file's modification time.
 _FOOTERS: dict[tuple, dict] = {}
-_SMALL: dict[tuple, bool] = {}
 
 
 def _stamp(path: str) -> tuple | None:
@@ -88,7 +82,6 @@ class Register:
     parking_officers: DataFrame
     ongoing_mobile_parking: DataFrame
     issued_fines: DataFrame
-    _small: dict = field(default_factory=dict, repr=False, compare=False)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in REGISTER_SCHEMAS}
@@ -96,21 +89,6 @@ class Register:
     def replace(self, **changes: DataFrame) -> "Register":
         return Register(**{**self.tables(), **changes})
 
-    def small(self, name: str) -> DataFrame:
-        """A reference table, broadcast when its size is proven small (checked once per file)."""
-        if name not in self._small:
-            df = getattr(self, name)
-            files = df.inputFiles()
-            stamp = _stamp(files[0]) if len(files) == 1 else None
-            if stamp is not None and stamp in _SMALL:
-                self._small[name] = F.broadcast(df) if _SMALL[stamp] else df
-            else:
-                decided = small(df)
-                if stamp is not None:
-                    _SMALL[stamp] = decided is not df
-                self._small[name] = decided
-        return self._small[name]
-
     @property
     def spark(self) -> SparkSession:
         return self.owners.sparkSession
@@ -132,22 +110,11 @@ def load_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
 def distinct_requests(feed: DataFrame) -> DataFrame:
     """One row per request_id, with ts in whole seconds.
 
-    Repeated deliveries are identical in every column, so keeping any one copy
-    per request_id is exact. The hash aggregate collapses copies map-side, so a
-    request delivered very often costs no more than its copies' scan.
-    """
-    return feed.dropDuplicates(["request_id"]).withColumn("ts", whole_seconds(F.col("ts")))
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it is proven to hold at most ``limit`` rows.
-
-    The row count is one cheap action on a reference table. A larger side is
-    returned as it is, and the join falls back to a shuffle.
+    Repeated deliveries are identical in every column, so the distinct rows have one per
+    request. Select the columns and kinds needed first: both then reach the scan, and
+    less is shuffled.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return feed.distinct().withColumn("ts", whole_seconds(F.col("ts")))
 
 
 def loaded_counts(register: Register) -> DataFrame:
@@ -163,9 +130,8 @@ def loaded_counts(register: Register) -> DataFrame:
 def write_register(register: Register, out_dir: str) -> dict[str, str]:
     """Write every table to its own folder below ``out_dir``.
 
-    issued_fines is laid out by the UTC month of fine_date, so that month and
-    date-range filters prune whole folders; rows without a date get their own
-    partition. The folder must be new: a table is never written over its source.
+    issued_fines is laid out by the UTC month of fine_date, so that filters on fine_month
+    prune whole folders; rows without a date get their own partition. The folder must be new: a table is never written over its source.
     """
     paths = {}
     for name, df in register.tables().items():

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from kerbside.operators.ids import _ranged_ids, dense_ids, running_max_before
+from kerbside.operators.ids import dense_ids, running_max_before
 
 
 def _rows(n: int, seed: int = 7) -> list[tuple[int, dt.datetime]]:
@@ -17,26 +17,17 @@ def _rows(n: int, seed: int = 7) -> list[tuple[int, dt.datetime]]:
     return [(rid, start + dt.timedelta(seconds=rnd.randrange(50))) for rid in ids]
 
 
-def test_ranged_ids_follow_ts_then_request_id(spark):
+def test_ids_follow_ts_then_request_id(spark):
     rows = _rows(3000)
     df = spark.createDataFrame(rows, "request_id long, ts timestamp").repartition(7)
-    got = {r["request_id"]: r["id"] for r in _ranged_ids(df, ["ts", "request_id"], 100, "id").collect()}
+    got = {r["request_id"]: r["id"] for r in dense_ids(df, ["ts", "request_id"], 100, "id").collect()}
     expected = {rid: 100 + i + 1 for i, (rid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert got == expected
 
 
-def test_small_batch_ids_match_the_ranged_scan(spark):
-    rows = _rows(500, seed=3)
-    df = spark.createDataFrame(rows, "request_id long, ts timestamp")
-    a = {r["request_id"]: r["id"] for r in dense_ids(df, ["ts", "request_id"], 0, "id").collect()}
-    b = {r["request_id"]: r["id"] for r in _ranged_ids(df, ["ts", "request_id"], 0, "id").collect()}
-    assert a == b and sorted(a.values()) == list(range(1, 501))
-
-
 def test_empty_input_gets_no_ids(spark):
     df = spark.createDataFrame([], "request_id long, ts timestamp")
     assert dense_ids(df, ["ts", "request_id"], 5, "id").count() == 0
-    assert _ranged_ids(df, ["ts", "request_id"], 5, "id").count() == 0
 
 
 def test_running_max_before_each_request(spark):
