@@ -98,6 +98,24 @@ def price_history(register: Register, changes: DataFrame) -> DataFrame:
                   .select("zone_id", "valid_from", "valid_to", "parking_price"))
 
 
+def price_periods(register: Register, changes: DataFrame) -> DataFrame:
+    """Per zone, the periods in which its price stayed the same, and the request that began each.
+
+    The first period has no valid_from and the last no valid_to. Of several changes at one ts
+    the one with the greatest request_id counts; a change to the price in force is none.
+    """
+    last = (changes.groupBy("zone_id", F.col("ts").alias("valid_from"))
+                   .agg(F.max(F.struct("request_id", "parking_price")).alias("_c"))
+                   .select("zone_id", "valid_from", "_c.parking_price", "_c.request_id"))
+    stored = register.zone_prices.select("zone_id", F.lit(None).cast("timestamp").alias("valid_from"), "parking_price",
+                                         F.lit(None).cast("long").alias("request_id"))
+    w = Window.partitionBy("zone_id").orderBy(F.col("valid_from").asc_nulls_first())
+    kept = (stored.unionByName(last).withColumn("_before", F.lag("parking_price").over(w))
+                  .where(~F.col("parking_price").eqNullSafe(F.col("_before"))))
+    return kept.withColumn("valid_to", F.lead("valid_from").over(w)).select("zone_id", "valid_from", "valid_to",
+                                                                            "parking_price", "request_id")
+
+
 def price_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     """The price in force for each request's zone at its ts; NULL where the zone has none.
 

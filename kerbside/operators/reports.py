@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.timecols import in_range, month_bounds, month_start, years_after
@@ -198,3 +198,43 @@ def permit_renewals_due(register: Register, day: dt.date, days: int) -> DataFram
                .select("permit_id", "plate_number", "permit_type", "zone_id", "end_date", "owner_id", "first_name",
                        "last_name", "email", "phone",
                        F.datediff(F.col("end_date"), F.lit(day)).cast("long").alias("days_left")))
+
+
+def receivables_by_day(fines: DataFrame) -> DataFrame:
+    """Per day, the fines issued, settled, still open and overdue, and the amount open.
+
+    Each fine becomes a few changes on the days it is issued, settled and overdue. They are
+    summed per day before anything is ordered, so the running totals see one row per day.
+    """
+    issued = F.to_date("fine_date")
+    paid = F.when(F.col("already_paid") == "YES", F.greatest(issued, F.coalesce(F.to_date("payment_date"), issued)))
+    overdue = F.greatest(issued, F.date_add(F.to_date("payment_deadline"), 1))
+    amount = F.coalesce("surcharge_rate", F.lit(0.0)).cast("decimal(20,6)")
+    none, one = F.lit(0), F.lit(1)
+    zero = F.lit(0).cast("decimal(20,6)")
+
+    def change(day: F.Column, issues: F.Column, settles: F.Column, owed: F.Column, late: F.Column) -> F.Column:
+        return F.struct(day.alias("day"), issues.alias("issued"), settles.alias("settled"), owed.alias("owed"), late.alias("late"))
+
+    was_late = overdue < paid
+    changes = F.array(change(issued, one, none, amount, none), change(paid, none, one, -amount, F.when(was_late, -1).otherwise(0)),
+                      change(F.when(was_late | paid.isNull(), overdue), none, none, zero, one))
+    daily = (fines.where(F.col("fine_date").isNotNull()).select(F.inline(changes)).where(F.col("day").isNotNull())
+                  .groupBy("day").agg(*[F.sum(c).alias(c) for c in ("issued", "settled", "owed", "late")]))
+    moved = daily.where("issued > 0 OR settled > 0")
+    days = moved.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+    w = Window.orderBy("day")
+    filled = days.join(daily, "day", "left").fillna(0, ["issued", "settled", "late"])
+    return filled.select("day", "issued", "settled", (F.sum("issued").over(w) - F.sum("settled").over(w)).alias("open_fines"),
+                         F.coalesce(F.sum("owed").over(w), zero).cast("double").alias("open_amount"),
+                         F.sum("late").over(w).alias("overdue_fines"))
+
+
+def price_deletions(register: Register) -> DataFrame:
+    """Per zone with a price or a street, whether its price can be deleted: not while stored sessions use the zone."""
+    prices = register.zone_prices.select("zone_id").distinct().withColumn("_priced", F.lit(True))
+    used = register.ongoing_mobile_parking.select("zone_id").distinct().withColumn("_used", F.lit(True))
+    zones = prices.select("zone_id").union(register.street_names.select("zone_id")).where(F.col("zone_id").isNotNull()).distinct()
+    outcome = F.when(F.col("_priced").isNull(), "unknown").when(F.col("_used"), "refused_in_use").otherwise("deleted")
+    return zones.join(prices, "zone_id", "left").join(used, "zone_id", "left").select("zone_id", outcome.alias("outcome"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import registry as ops
+from kerbside.operators.reports import price_deletions
 from kerbside.plans.common import Outputs, register, requests
 
 
@@ -97,6 +98,15 @@ def delete_streets(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base, "delete_streets", "delete_street", ops.delete_streets)
 
 
+def delete_zone_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of deleting every zone's price; zones that stored sessions use keep theirs."""
+    reg = register(spark, base)
+    out = Outputs(spark, "delete_zone_prices")
+    outcome = out.write(price_deletions(reg), "outcome")
+    out.write(reg.zone_prices.join(outcome.where("outcome = 'deleted'"), "zone_id", "left_anti"), "zone_prices")
+    return outcome
+
+
 # Reference SQL (DuckDB) for the tests.
 
 def _requests(kind: str, cols: str) -> str:
@@ -286,3 +296,10 @@ def apply_registry_requests(spark: SparkSession, base: str, chunk_days: int = 14
     if not outcomes:
         return spark.createDataFrame([], ops.OUTCOME_SCHEMA)
     return spark.read.parquet(out.path("outcomes")).select(*ops.OUTCOME_SCHEMA.fieldNames())
+
+DELETE_ZONE_PRICES_SQL = """
+SELECT zone_id, CASE WHEN zone_id NOT IN (SELECT zone_id FROM zone_prices WHERE zone_id IS NOT NULL) THEN 'unknown'
+                     WHEN zone_id IN (SELECT zone_id FROM ongoing_mobile_parking WHERE zone_id IS NOT NULL) THEN 'refused_in_use'
+                     ELSE 'deleted' END AS outcome
+FROM (SELECT zone_id FROM zone_prices UNION SELECT zone_id FROM street_names) WHERE zone_id IS NOT NULL
+"""

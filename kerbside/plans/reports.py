@@ -21,6 +21,11 @@ def active_permits_per_zone(spark: SparkSession, base: str) -> DataFrame:
     return ops.active_permits_per_zone(register(spark, base).parking_permits, PERMIT_DAY)
 
 
+def fine_receivables_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """What the city is owed, day by day."""
+    return ops.receivables_by_day(register(spark, base).issued_fines)
+
+
 def unpaid_this_month(spark: SparkSession, base: str) -> DataFrame:
     """Unpaid fines issued in the reporting month."""
     return ops.unpaid_this_month(register(spark, base).issued_fines, MONTH_AS_OF)
@@ -258,3 +263,16 @@ SELECT p.id AS permit_id, p.plate_number, p.permit_type, p.zone_id, p.end_date,
 FROM parking_permits p JOIN car_data c ON c.plate_number = p.plate_number JOIN owners o ON o.id = c.owner_id
 WHERE p.end_date >= DATE '2024-01-15' AND p.end_date <= DATE '2024-02-14'
 """
+
+FINE_RECEIVABLES_BY_DAY_SQL = """
+WITH f AS (SELECT CAST(fine_date AS DATE) AS issued, payment_deadline, coalesce(surcharge_rate, 0) AS amount,
+             CASE WHEN already_paid = 'YES'
+                  THEN greatest(CAST(fine_date AS DATE), coalesce(CAST(payment_date AS DATE), CAST(fine_date AS DATE))) END AS settled
+           FROM issued_fines WHERE fine_date IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(min(issued), greatest(max(issued), max(settled)), INTERVAL 1 DAY)) AS DATE) AS day FROM f)
+SELECT d.day, count(*) FILTER (f.issued = d.day) AS issued, count(*) FILTER (f.settled = d.day) AS settled,
+       count(*) FILTER (f.settled IS NULL OR f.settled > d.day) AS open_fines,
+       coalesce(sum(f.amount) FILTER (f.settled IS NULL OR f.settled > d.day), 0)::DOUBLE AS open_amount,
+       count(*) FILTER ((f.settled IS NULL OR f.settled > d.day) AND f.payment_deadline < d.day) AS overdue_fines
+FROM d JOIN f ON f.issued <= d.day GROUP BY d.day
+"""
