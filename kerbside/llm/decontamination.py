@@ -92,6 +92,15 @@ def _candidates(lengths: list[int], wanted: np.ndarray):
     return find
 
 
+def _slots(items: DataFrame) -> np.ndarray:
+    """Whether the benchmark has each fingerprint; Spark packs 64 of them into each row it returns."""
+    bits = (items.groupBy(F.expr("slot DIV 64").alias("word"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")).toArrow())
+    packed = np.zeros((1 << FILTER_BITS) // 64, dtype="<i8")
+    packed[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    return np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_col: str = "doc_id",
                item_col: str = "item_id") -> DataFrame:
     """One row per document: id, n_words, n_hit, n_items, items_sha256, contaminated and row_key.
@@ -107,9 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_col
                             .mapInArrow(_item_windows, "item_id string, length int, hash long, slot long")
                             .distinct(), "benchmark-windows")
     lengths = [r[0] for r in items.select("length").distinct().collect()]  # 1 to WINDOW
-    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
-    wanted[[r[0] for r in items.select("slot").distinct().collect()]] = True
-    find = F.arrow_udf(_candidates(lengths, wanted), _FOUND_DDL)
+    find = F.arrow_udf(_candidates(lengths, _slots(items)), _FOUND_DDL)
     read = stored(docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text).alias("row_key"),
                               find(F.col(text)).alias("found")), "document-windows")
     hits = (read.where(F.size("found.windows") > 0).select("row_key", F.inline("found.windows"))

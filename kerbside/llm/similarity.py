@@ -244,9 +244,9 @@ def one_of_each(docs: DataFrame, text: str = "text", id_col: str = "doc_id") ->
     key = docs[id_col].cast("long")
     first = F.col("class_id").eqNullSafe(F.col("doc_id"))
     others = found.where(~first | F.col("repeated"))
-    again = found.where(first & F.col("repeated"))
+    again = stored(found.where(first & F.col("repeated")).select(F.col("doc_id").alias("_id")), "repeated-ids")
     rest = docs.join(others.select(F.col("doc_id").alias("_id")), key.eqNullSafe(F.col("_id")), "left_anti")
-    once = docs.join(F.broadcast(again.select(F.col("doc_id").alias("_id"))), key.eqNullSafe(F.col("_id")), "left_semi")
+    once = docs.join(again, key.eqNullSafe(F.col("_id")), "left_semi")
     return rest.union(once.dropDuplicates([id_col]))
 
 
