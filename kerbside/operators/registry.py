@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.functions.timecols import event_day, permit_expiry, plus_days, plus_hours
+from kerbside.functions.timecols import event_day, permit_expiry, plus_days, plus_hours, years_after
 from kerbside.operators.firstcome import arrival_order, resolve_first_come
 from kerbside.operators.ids import dense_ids, max_value
 from kerbside.operators.lookups import resolve_owner, with_price, with_zone_price
@@ -66,9 +66,9 @@ def _rank(result: DataFrame) -> DataFrame:
     return _numbered(result, 0, "_rank")
 
 
-def _permit_dates(ts: Column) -> tuple[Column, Column]:
+def _permit_dates(ts: Column, years: int | None = None) -> tuple[Column, Column]:
     day = event_day(ts)
-    return day, permit_expiry(day)
+    return day, permit_expiry(day) if years is None else years_after(day, years)
 
 
 # --- additions --------------------------------------------------------------------------------------
@@ -116,9 +116,9 @@ def add_cars(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLIC
     return r.select("request_id", "accepted", "reason"), {"car_data": register.car_data.unionByName(new)}
 
 
-def issue_permits(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLICY
+def issue_permits(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLICY, years: int | None = None
                   ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Permits from the request day to 1 February of the following year."""
+    """Permits from the request day to 1 February of the following year, or for a term of whole ``years``."""
     r = reqs.select("request_id", "ts", "plate_number", "permit_type", "zone_id")
     r = _flag_in(r, "plate_number", register.car_data, "plate_number", "_known_car")
     r = _flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
@@ -129,7 +129,7 @@ def issue_permits(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_
     reason = _first_reason(static + [(F.col("_stored_permit") | F.col("dup_plate_number"), "duplicate_plate")])
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     r = _numbered(r, max_value(register.parking_permits, "id"), "permit_id")
-    start, end = _permit_dates(F.col("ts"))
+    start, end = _permit_dates(F.col("ts"), years)
     on = F.col("accepted")
     r = r.withColumn("start_date", F.when(on, start)).withColumn("end_date", F.when(on, end)).checkpoint(eager=True)
     new = r.where("accepted").select(F.col("permit_id").alias("id"), "plate_number", "permit_type", "zone_id",
@@ -433,6 +433,10 @@ OPERATORS = {
 }
 
 
+# Kinds whose checks depend on the policy.
+WITH_POLICY = frozenset(("register_new", "register_existing", "add_car", "issue_permit"))
+
+
 def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLICY
                          ) -> tuple[Register, DataFrame]:
     """Apply one batch of register requests of all kinds; returns the new register and outcomes.
@@ -450,7 +454,8 @@ def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = D
         if kind not in present:
             continue
         part = reqs.where(F.col("kind") == kind)
-        result, changes = OPERATORS[kind](part, register)
+        result, changes = (OPERATORS[kind](part, register, policy) if kind in WITH_POLICY
+                           else OPERATORS[kind](part, register))
         outcomes.append(_outcomes(kind, part, result, changes))
         # Later kinds read these tables several times; keep one evaluated copy
         # (memory, spilling to disk) instead of re-running the earlier kinds.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from kerbside.plans.common import Outputs, register, requests
 
 def _run(spark: SparkSession, base: str, job: str, kind: str | None, op, with_requests: bool = True
          ) -> DataFrame:
-    """Run a register operator, write its changed tables and quarantine, return its result."""
+    """Run a register operator, write its changed tables and the refused requests in full, return its result."""
     reg = register(spark, base)
     out = Outputs(spark, job)
-    result, changes = op(requests(spark, base, "registry_requests", kind), reg) if with_requests else op(reg)
+    reqs = requests(spark, base, "registry_requests", kind) if with_requests else None
+    result, changes = op(reqs, reg) if with_requests else op(reg)
     result = out.write(result, "result")
     for name, table in changes.items():
         if name == "_rejected":
@@ -23,7 +26,8 @@ def _run(spark: SparkSession, base: str, job: str, kind: str | None, op, with_re
         else:
             out.write(table, name)
     if "accepted" in result.columns:
-        out.write(result.where(~F.col("accepted")), "quarantine")
+        refused = result.where(~F.col("accepted")).select("request_id", "reason")
+        out.write(reqs.join(refused, "request_id"), "quarantine")
     return result
 
 
@@ -42,6 +46,11 @@ def issue_permits(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base, "issue_permits", "issue_permit", ops.issue_permits)
 
 
+def issue_permits_for_years(spark: SparkSession, base: str) -> DataFrame:
+    """Zone permits for a term of two years from issue."""
+    return _run(spark, base, "issue_permits_for_years", "issue_permit", partial(ops.issue_permits, years=2))
+
+
 def register_new_owners(spark: SparkSession, base: str) -> DataFrame:
     """New owner, car and permit per request, all or nothing."""
     return _run(spark, base, "register_new_owners", "register_new", ops.register_new_owners)
@@ -160,6 +169,9 @@ SELECT request_id, reason IS NULL AS accepted, reason,
   CASE WHEN reason IS NULL THEN make_date(year(CAST(ts AS DATE)) + 1, 2, 1) END AS end_date
 FROM d
 """
+ISSUE_PERMITS_FOR_YEARS_SQL = ISSUE_PERMITS_SQL.replace(
+    "make_date(year(CAST(ts AS DATE)) + 1, 2, 1)",
+    "CAST(date_trunc('month', CAST(ts AS DATE)) + INTERVAL 2 YEAR AS DATE) + CAST(day(CAST(ts AS DATE)) - 1 AS INTEGER)")
 
 REGISTER_EXISTING_OWNERS_SQL = f"""
 WITH r AS ({_requests('register_existing',
