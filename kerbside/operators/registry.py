@@ -14,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from kerbside.functions.plates import plate_format_ok
 from kerbside.operators.quality import weight_ok
 from kerbside.policy import DEFAULT_POLICY, Policy
 from kerbside.sources.register import Register
-from kerbside.sources.schemas import KEY_COLUMN, REGISTER_SCHEMAS, REQUIRED_COLUMNS
+from kerbside.sources.schemas import KEY_COLUMN, REFERENCES, REGISTER_SCHEMAS, REQUIRED_COLUMNS, UNIQUE_COLUMNS
 
 OWNER_FIELDS = ["first_name", "last_name", "company_name", "street", "apartment_number", "floor", "door",
                 "phone", "email"]
@@ -536,25 +536,49 @@ def derive_on_insert(rows: DataFrame, table: str, register: Register, policy: Po
     return rows
 
 
+def with_faults(rows: DataFrame, table: str, parents: Register, stored: DataFrame | None = None,
+                policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add reason: why a row may not enter the table; NULL where it may.
+
+    The first of these counts: 'null_required', 'bad_weight', 'bad_enum', 'orphan' (a link finds no
+    row in ``parents``) and 'duplicate' (a key or unique value that ``stored`` has, or a
+    row without the faults before and with a lower key; of rows with equal keys one enters).
+    """
+    checks = [(_any_null(list(REQUIRED_COLUMNS[table])), "null_required")]
+    if table == "car_data":
+        checks.append((~weight_ok(F.col("weight"), policy), "bad_weight"))
+    if table == "parking_permits":
+        checks.append((~F.col("permit_type").isin(*policy.permit_types), "bad_enum"))
+    if table == "issued_fines":
+        checks.append((~F.col("already_paid").isin(*policy.paid_flags), "bad_enum"))
+    found = rows
+    for i, (column, parent, parent_column) in enumerate(REFERENCES.get(table, ())):
+        found = _flag_in(found, column, getattr(parents, parent), parent_column, f"_parent{i}")
+        checks.append((F.col(column).isNotNull() & ~F.col(f"_parent{i}"), "orphan"))
+    found = found.withColumn("_fault", _first_reason(checks))
+    order = [KEY_COLUMN[table], *[c for c in REGISTER_SCHEMAS[table].fieldNames() if c != KEY_COLUMN[table]]]
+    repeated = []
+    for i, column in enumerate(UNIQUE_COLUMNS[table]):
+        if stored is not None:
+            found = _flag_in(found, column, stored, column, f"_stored{i}")
+            repeated.append(F.col(f"_stored{i}"))
+        sound = Window.partitionBy(column, F.col("_fault").isNull()).orderBy(*order)
+        found = found.withColumn(f"_place{i}", F.row_number().over(sound))
+        repeated.append(F.col(column).isNotNull() & (F.col(f"_place{i}") > 1))
+    duplicate = reduce(lambda a, b: a | b, repeated)
+    return found.withColumn("reason", F.coalesce("_fault", F.when(duplicate, "duplicate"))).select(*rows.columns, "reason")
+
+
 def bulk_append(register: Register, table: str, rows: DataFrame, policy: Policy = DEFAULT_POLICY
                 ) -> tuple[DataFrame, DataFrame]:
     """Append rows with explicit keys to one table, as one multi-row insert would.
 
     Omitted columns take their defaults, insert rules fill the derived columns
-    (from the insert clock ``ts``), then a row is rejected for a NULL required
-    column ('null_required') or a key already stored or repeated in the batch
-    ('duplicate_key'). Returns (new table, rejected rows with reason).
+    (from the insert clock ``ts``), and faulty rows are rejected (see
+    ``with_faults``). Returns (new table, rejected rows with reason).
     """
-    key = KEY_COLUMN[table]
-    full = derive_on_insert(apply_defaults(rows, table), table, register, policy)
     stored = getattr(register, table)
-    full = _flag_in(full, key, stored, key, "_stored_key")
-    repeated = full.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
-        .where("_n > 1").select(key, F.lit(True).alias("_repeated"))
-    full = full.join(repeated, key, "left")
-    reason = _first_reason([(_any_null(list(REQUIRED_COLUMNS[table])), "null_required"),
-                            (F.col("_stored_key") | F.coalesce(F.col("_repeated"), F.lit(False)), "duplicate_key")])
-    checked = full.withColumn("reason", reason).checkpoint(eager=True)
-    names = REGISTER_SCHEMAS[table].fieldNames()
-    appended = stored.unionByName(checked.where(F.col("reason").isNull()).select(*names))
-    return appended, checked.where(F.col("reason").isNotNull()).drop("_stored_key", "_repeated")
+    full = derive_on_insert(apply_defaults(rows, table), table, register, policy)
+    checked = with_faults(full, table, register, stored, policy).checkpoint(eager=True)
+    appended = stored.unionByName(checked.where(F.col("reason").isNull()).select(*REGISTER_SCHEMAS[table].fieldNames()))
+    return appended, checked.where(F.col("reason").isNotNull())

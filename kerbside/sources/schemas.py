@@ -68,4 +68,13 @@ UNIQUE_COLUMNS: dict[str, tuple[str, ...]] = {
     "issued_fines": ("id",),
 }
 
+# Columns whose value must occur in a parent table: (column, parent table, parent column).
+REFERENCES: dict[str, tuple[tuple[str, str, str], ...]] = {
+    "car_data": (("owner_id", "owners", "id"),),
+    "parking_permits": (("plate_number", "car_data", "plate_number"),),
+    "zone_prices": (("zone_id", "street_names", "zone_id"),),
+    "ongoing_mobile_parking": (("zone_id", "zone_prices", "zone_id"),),
+    "issued_fines": (("officer_id", "parking_officers", "id"), ("street_name", "street_names", "street")),
+}
+
 REGISTER_TABLES = tuple(REGISTER_SCHEMAS)
