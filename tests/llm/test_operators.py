@@ -175,6 +175,18 @@ def test_license_notices(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_short_license_notices(spark):
+    rows = [(1, prose(1, 50) + "\n(c) Someone. All rights reserved."), (2, "ALL RIGHTS  RESERVED"), (3, "All rights are reserved."),
+            (4, "Overall rights reserved"), (5, "Released under the MIT License. All rights reserved.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.find_licenses(docs).collect()
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert {(r.doc_id, r.license, r.containment) for r in found} == {(i, reserved, 1) for i in (1, 2, 5)} | {(5, "MIT", 1)}
+    assert {r.doc_id: r.first_shingle for r in found if r.license == reserved} == {1: len(words(rows[0][1])) - 3, 2: 0, 5: 5}
+    only = licenses.find_licenses(docs, notices={"own": ["reserved"], "other": ["Rights are"]}).collect()
+    assert sorted((r.doc_id, r.license) for r in only) == [(1, "own"), (2, "own"), (3, "other"), (3, "own"), (4, "own"), (5, "own")]
+
+
 def test_language_profiles(spark, empty):
     sounds = {"aa": "ka lo mi tu re", "bb": "schr pfel gund icht", "cc": "ção nhe lha ões"}
     pick = random.Random(7)
