@@ -5,10 +5,13 @@ for every domain. Documents then get nonnegative rates, such that the expected
 tokens of each domain, over all documents, match the targets. The rates are the
 least-squares solution found by projected gradient steps; each step is one aggregate
 over the documents' chances, and only a domain's totals reach the driver.
+Only domains named as spare may lose documents; all others are taken once at least,
+and a target that cannot be met that way is logged.
 """
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +29,12 @@ FIT_STEPS = 80
 #: Steps of the rates, and the relative miss of every target at which they stop.
 STEPS = 25
 CLOSE = 0.002
-#: The mix has at most so many times the corpus's tokens.
+#: Documents are repeated until the mix has so many times the corpus's tokens at most.
 GROWTH = 1.5
+#: A domain's share of the mix is logged if it misses its target by more than this part of it.
+MISSED = 0.02
+
+_log = logging.getLogger(__name__)
 
 
 class Domains(NamedTuple):
@@ -115,50 +122,83 @@ def _memberships(texts: pa.Array, model: Domains) -> pa.Array:
     return pa.concat_arrays(parts) if parts else empty
 
 
-def _rates(chances: np.ndarray, steps: list[list[float]]) -> np.ndarray:
-    """The documents' rates after the steps: from 1 on, each adds the expected push of its domains, but never below 0."""
+class Rates(NamedTuple):
+    """The steps that lead to the rates, and for each domain the least rate of the documents likeliest to be in it."""
+
+    steps: list[list[float]]
+    least: list[float]
+
+
+def _rates(chances: np.ndarray, plan: Rates) -> np.ndarray:
+    """The documents' rates after the steps: from 1 on, each adds the expected push of its domains, but never goes below the least."""
     rates = np.ones(len(chances))
-    for push in steps:
-        rates = np.maximum(0, rates + chances @ np.array(push))
+    least = np.array(plan.least)[chances.argmax(axis=1)] if len(chances) else rates
+    for push in plan.steps:
+        rates = np.maximum(least, rates + chances @ np.array(push))
     return rates
 
 
-def _rate(steps: list[list[float]]) -> Column:
+def _rate(plan: Rates) -> Column:
     """The rate, from a column of chances."""
     def find(chances: pa.Array) -> pa.Array:
-        return pa.array(_rates(chances.flatten().to_numpy().reshape(len(chances), -1), steps))
+        return pa.array(_rates(chances.flatten().to_numpy().reshape(-1, len(plan.least)), plan))
     return F.arrow_udf(find, "double")(F.col("chances"))
 
 
-def _text_rate(model: Domains, steps: list[list[float]], text: str) -> Column:
+def _text_rate(model: Domains, plan: Rates, text: str) -> Column:
     """The rate, from a column of texts."""
     def find(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([_rates(_softmax(_logits(_features(words), model.weights)), steps)
+        return pa.chunked_array([_rates(_softmax(_logits(_features(words), model.weights)), plan)
                                  for words in words_of(texts)], pa.float64()).combine_chunks()
     return F.arrow_udf(find, "double")(F.col(text))
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS) -> list[list[float]]:
-    """The steps that lead to the rates, for a table with the columns tokens and chances.
+def goals(now: list[float], share: list[float], spare: list[bool]) -> list[float]:
+    """The tokens to reach per domain: at the target shares if no domain but the spare ones loses any.
 
-    The total is the smallest for which no domain but those in ``spare`` loses tokens, or GROWTH times
-    the corpus if a domain is too rare for that. A domain that the corpus lacks stays short of its target.
+    If that takes more than GROWTH times the corpus, domains with too many tokens keep what
+    they have, and the others divide the rest in proportion to their targets.
+    """
+    total = max([n / s for n, s, free in zip(now, share, spare, strict=True) if not free and s > 0], default=sum(now)) or sum(now)
+    room, kept = min(total, GROWTH * sum(now)), [not free and not s for s, free in zip(share, spare, strict=True)]
+    while True:
+        left = room - sum(n for n, k in zip(now, kept, strict=True) if k)
+        weight = sum(s for s, k in zip(share, kept, strict=True) if not k)
+        goal = [n if k else left * s / weight if weight else 0.0 for n, s, k in zip(now, share, kept, strict=True)]
+        over = [k or not free and g < n * (1 - 1e-9) for g, n, k, free in zip(goal, now, kept, spare, strict=True)]
+        if over == kept:
+            return goal
+        kept = over
+
+
+def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS) -> Rates:
+    """The rates for a table with the columns tokens and chances.
+
+    Documents likeliest to be in a domain outside ``spare`` have a rate of 1 at least. Targets that
+    are missed are logged: those of domains that the corpus lacks, or that only a loss of such
+    documents or a larger growth could meet.
     """
     names = sorted(targets)
-    mass = [F.sum(F.col("tokens") * F.col("chances")[k]) for k in range(len(names))]
-    now = [x or 0.0 for x in members.agg(*mass).first()]
     share = [targets[n] / sum(targets.values()) for n in names]
-    total = max([now[k] / share[k] for k, n in enumerate(names) if n not in spare and share[k] > 0], default=sum(now))
-    total = min(total or sum(now), GROWTH * sum(now))
-    goal, taken = [s * total for s in share], []
-    reached = now
+
+    def reach(plan: Rates) -> list[float]:
+        mass = [F.sum(F.col("tokens") * F.col("_rate") * F.col("chances")[k]) for k in range(len(names))]
+        return [x or 0.0 for x in members.withColumn("_rate", _rate(plan)).agg(*mass).first()]
+
+    plan = Rates([], [0.0 if n in spare else 1.0 for n in names])
+    now = reached = reach(plan)
+    goal = goals(now, share, [n in spare for n in names])
     for _ in range(steps):
         if all(abs(r - g) <= CLOSE * g or not n for r, g, n in zip(reached, goal, now, strict=True)):
             break
-        taken.append([(g - r) / n if n > 0 else 0.0 for r, g, n in zip(reached, goal, now, strict=True)])
-        mass = [F.sum(F.col("tokens") * F.col("_rate") * F.col("chances")[k]) for k in range(len(names))]
-        reached = [x or 0.0 for x in members.withColumn("_rate", _rate(taken)).agg(*mass).first()]
-    return taken
+        plan.steps.append([(g - r) / n if n > 0 else 0.0 for r, g, n in zip(reached, goal, now, strict=True)])
+        before, reached = reached, reach(plan)
+        if all(abs(r - b) <= CLOSE / 10 * g for r, b, g in zip(reached, before, goal, strict=True)):
+            break
+    for name, wanted, tokens in zip(names, share, reached, strict=True):
+        if sum(reached) and abs(tokens / sum(reached) - wanted) > MISSED * wanted:
+            _log.warning("the mix misses a target: %s has a share of %.4f instead of %.4f", name, tokens / sum(reached), wanted)
+    return plan
 
 
 def _copies(rate: Column, key: Column) -> Column:
@@ -171,7 +211,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], spare:
         text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row per document: id, tokens (words), domain (the likeliest), chance, rate and copies to take.
 
-    ``targets`` gives each domain's weight in the mix; ``labelled`` has an id and a domain.
+    ``targets`` gives each domain's weight in the mix; ``labelled`` has an id and a domain. Every document
+    is taken once at least, unless its domain is in ``spare``; targets missed for that are logged.
     Null and empty texts have no tokens and keep a rate like any other. Repeated rows each get
     their row, other columns are ignored, and an empty table gives an empty result.
     """

@@ -244,6 +244,18 @@ def test_mix_meets_the_targets(spark, docs, empty):
     assert mixing.mixed_documents(empty, none, target).count() == 0
 
 
+def test_mix_keeps_documents_of_domains_that_are_not_spare(spark, caplog):
+    rows = [(i, " ".join(f"{'xyz'[i % 5 % 3]}{random.Random(i * 99 + k).randrange(50)}" for k in range(100))) for i in range(500)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "xyz"[i % 5 % 3]) for i in range(0, 500, 3)], "doc_id long, domain string")
+    found = mixing.mix(corpus, labels, {"x": 0.1, "y": 0.1, "z": 0.8}, {"x"}).toPandas()  # y has 40 % of the tokens
+    assert (found["copies"][found["domain"] != "x"] >= 1).all()
+    assert found["copies"].sum() < 1.1 * mixing.GROWTH * len(rows)
+    assert "misses a target: y" in caplog.text
+    assert mixing.goals([40, 40, 20], [0.1, 0.1, 0.8], [True, False, False]) == pytest.approx([110 / 9, 40, 880 / 9])
+    assert mixing.goals([40, 40, 20], [0.2, 0.3, 0.5], [True, False, False]) == pytest.approx([80 / 3, 40, 200 / 3])
+
+
 def page(body: str, url: str, i: int) -> tuple:
     return i, url, f"<html><head><title>t</title></head><body>{body}</body></html>"
 
