@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.decontamination import row_key
 from kerbside.llm.storage import stored
 from kerbside.llm.words import grams, mixed, words_of
 from kerbside.operators.components import connected_components
@@ -39,15 +40,15 @@ PATHS = 2
 BLOCK = 1024
 
 _MULTIPLIERS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-_SETS = f"doc_id long, set_key long, n_grams int, grams binary, {', '.join(f't{i} long' for i in range(TOKENS))}"
+_SETS = f"doc_id long, row_key long, set_key long, n_grams int, grams binary, {', '.join(f't{i} long' for i in range(TOKENS))}"
 
 
 def _gram_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Per text: its distinct n-grams as sorted 32-bit hashes, a key of that set, and its tokens."""
-    names = ["doc_id", "set_key", "n_grams", "grams", *(f"t{i}" for i in range(TOKENS))]
+    names = ["doc_id", "row_key", "set_key", "n_grams", "grams", *(f"t{i}" for i in range(TOKENS))]
     for batch in batches:
-        ids = batch.column(0)
-        for words in words_of(batch.column(1)):
+        ids, row_keys = batch.column(0), batch.column(1)
+        for words in words_of(batch.column(2)):
             hashed = grams(words.hashes, n) >> np.uint64(32)
             sets = []
             for a, b in zip(words.first[:-1], words.first[1:], strict=True):
@@ -67,7 +68,7 @@ def _gram_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordB
                 for i, factor in enumerate(_MULTIPLIERS):
                     tokens[i, full] = np.minimum.reduceat((spread * factor) >> np.uint64(16), heads).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [own_ids, pa.array(keys.view(np.int64)), pa.array(sizes.astype(np.int32)),
+                [own_ids, row_keys.slice(words.first_row, len(own_ids)), pa.array(keys.view(np.int64)), pa.array(sizes.astype(np.int32)),
                  pa.array([x.astype(np.uint32).tobytes() for x in sets], pa.binary()), *map(pa.array, tokens)], names)
 
 
@@ -213,55 +214,66 @@ def similar_texts(docs: DataFrame, text: str = "text", id_col: str = "doc_id", n
     of their own with no links. Rows repeated with the same id count as copies. Null
     ids are allowed. Other columns are ignored, and an empty table gives an empty result.
     """
-    sets = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"))
-                      .mapInArrow(lambda batches: _gram_sets(batches, n), _SETS), "similarity-sets")
+    return _classes(docs, text, id_col, n, similarity, recall, bucket_size).select("doc_id", "class_id", "n_links", "n_grams")
+
+
+def _classes(docs: DataFrame, text: str, id_col: str, n: int = NGRAM, similarity: float = SIMILARITY,
+             recall: float = RECALL, bucket_size: int = BUCKET) -> DataFrame:
+    """similar_texts with row_key, the row's id and text, and first_key, the row_key of the one row that may stand for the class."""
+    sets = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key(id_col, text).alias("row_key"), F.col(text).alias("text"))
+                      .mapInArrow(lambda batches: _gram_sets(batches, n), _SETS)
+                      .withColumn("place", F.monotonically_increasing_id()), "similarity-sets")
+    # Filled ids come before null ones.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     entries = stored(sets.where("n_grams > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
+        F.min(order).alias("first"), F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"),
         *[F.min(f"t{i}").alias(f"t{i}") for i in range(TOKENS)]), "similarity-entries")
     runs = _runs(similarity, recall)
     places = stored(bucket_entries(entries, runs, bucket_size), "similarity-places")
     compared = stored(_compared(places, entries, sets, runs * PATHS ** SPLITS, similarity), "similarity-links")
 
     classes = connected_components(compared.select("set_key", "root"))
-    known = (entries.select("set_key", "first_id", "copies")
+    known = (entries.select("set_key", "first", "copies")
                     .join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
                     .join(compared.groupBy("set_key").agg(F.sum("links").alias("links")), "set_key", "left")
                     .withColumn("component", F.coalesce("component", "set_key")))
-    least = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    least = known.groupBy("component").agg(F.min("first").alias("least"))
     known = known.join(least, "component").select(
-        "set_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sets.select("doc_id", "set_key", "n_grams").join(known, "set_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_grams")
+        "set_key", F.col("least.doc_id").alias("class_id"), F.col("least.row_key").alias("first_key"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return sets.select("doc_id", "row_key", "set_key", "n_grams").join(known, "set_key", "left").select(
+        "doc_id", "row_key", F.coalesce("class_id", "doc_id").alias("class_id"), "first_key",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_grams")
 
 
 def one_of_each(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The documents with their columns, but of each class of similar texts only the one with the smallest id.
 
-    Of rows repeated with the same id and text one stays. Texts without words all stay.
+    Rows are told apart by id and text, so null ids and ids given to several texts are allowed. Of
+    rows repeated with the same id and text one stays. Texts without words all stay.
     """
-    found = stored(similar_texts(docs, text, id_col).where("n_links > 0").groupBy("doc_id").agg(
-        F.min("class_id").alias("class_id"), (F.count(F.lit(1)) > 1).alias("repeated")), "similar-ids")
-    key = docs[id_col].cast("long")
-    first = F.col("class_id").eqNullSafe(F.col("doc_id"))
-    others = found.where(~first | F.col("repeated"))
-    again = stored(found.where(first & F.col("repeated")).select(F.col("doc_id").alias("_id")), "repeated-ids")
-    rest = docs.join(others.select(F.col("doc_id").alias("_id")), key.eqNullSafe(F.col("_id")), "left_anti")
-    once = docs.join(again, key.eqNullSafe(F.col("_id")), "left_semi")
-    return rest.union(once.dropDuplicates([id_col]))
+    found = stored(_classes(docs, text, id_col).where("n_links > 0").groupBy("row_key").agg(
+        (F.min("first_key") == F.col("row_key")).alias("first"), (F.count(F.lit(1)) > 1).alias("repeated")), "similar-rows")
+    key = row_key(id_col, text)
+    others = found.where(~F.col("first") | F.col("repeated")).select(F.col("row_key").alias("_key"))
+    again = stored(found.where(F.col("first") & F.col("repeated")).select(F.col("row_key").alias("_key")), "repeated-rows")
+    rest = docs.join(others, key == F.col("_key"), "left_anti")
+    once = docs.join(again, key == F.col("_key"), "left_semi")
+    return rest.union(once.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key"))
 
 
 def _compared(places: DataFrame, entries: DataFrame, sets: DataFrame, slots: int, similarity: float) -> DataFrame:
     """(set_key, root, links) from each bucket; large buckets are compared in pairs of blocks."""
     of_entry = places.groupBy("set_key").agg(F.collect_list(F.struct("path", "bucket")).alias("_at")).select(
         "set_key", F.col("_at.path").alias("paths"), F.col("_at.bucket").alias("buckets"))
-    members = (of_entry.join(entries.select("set_key", "first_id", "copies"), "set_key")
-                       .join(sets.select("set_key", F.col("doc_id").alias("first_id"), "grams"), ["set_key", "first_id"]))
+    members = (of_entry.join(entries.select("set_key", "place", "copies"), "set_key")
+                       .join(sets.select("set_key", "place", "grams"), ["set_key", "place"]))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks).cast("int")
     pairs = F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, block) AS low, greatest(b, block) AS high))")
     spread = (places.withColumn("blocks", blocks).withColumn("block", block)
                     .select("set_key", "bucket", "path", "block", F.explode(pairs).alias("pair"))
                     .withColumn("group", F.xxhash64("bucket", "pair")))
-    return (members.join(spread, "set_key").drop("first_id").repartition("group").sortWithinPartitions("group")
+    return (members.join(spread, "set_key").drop("place").repartition("group").sortWithinPartitions("group")
                    .mapInArrow(lambda batches: _compare_sorted(batches, slots, similarity),
                                "set_key long, root long, links long"))

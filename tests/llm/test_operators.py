@@ -92,6 +92,21 @@ def test_similar_texts(docs, empty):
     assert similarity.similar_texts(empty).count() == 0
 
 
+def test_similar_texts_with_null_and_repeated_ids(spark):
+    base = [prose(i, 80) for i in range(20, 27)]
+    near = [t + " more" for t in base]
+    rows = [(None, base[0]), (None, base[1]), (1, base[1]), (None, base[2]), (None, near[2]), (None, base[3]), (None, base[3]),
+            (2, base[4]), (2, base[5]), (3, near[5]), (0, near[4]), (4, base[6]), (4, base[6])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.class_id, r.n_links) for r in similarity.similar_texts(docs).collect())
+    assert found == Counter([(None, None, 0), (None, 1, 1), (1, 1, 1), *[(None, None, 1)] * 4, (2, 0, 1), (0, 0, 1), (2, 2, 1), (3, 2, 1),
+                             *[(4, 4, 1)] * 2])
+    kept = Counter(map(tuple, similarity.one_of_each(docs).collect()))
+    either = [(None, base[2]), (None, near[2])]
+    assert sum(kept.pop(row, 0) for row in either) == 1
+    assert kept == Counter([(None, base[0]), (1, base[1]), (None, base[3]), (0, near[4]), (2, base[5]), (4, base[6])])
+
+
 def test_large_buckets_are_split_and_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK", 16)
     start = prose(1, 200).split()
