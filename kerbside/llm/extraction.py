@@ -22,6 +22,8 @@ from kerbside.llm.storage import stored
 #: A subtree is a template if it is on at least so many different pages of the host, and on this share of them.
 LEAST_PAGES = 10
 LEAST_SHARE = 0.05
+#: On so many different pages it is one whatever its share, so that a large host's sections have templates too.
+ENOUGH_PAGES = 100
 
 # Elements that never hold main text.
 DROPPED = frozenset("""nav header footer aside form script style noscript template iframe svg button select textarea
@@ -139,12 +141,13 @@ def _parsed(pages: pa.Array) -> pa.Array:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", url_col: str = "url",
-                 least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+                 least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE,
+                 enough_pages: int = ENOUGH_PAGES) -> DataFrame:
     """One row per page: id, url, text and n_chars (code points).
 
     White space inside a block becomes one space, and blocks are joined in page order by one
     space. A page without main text, a null or an empty one has an empty text. Pages whose
-    whole text is equal count once towards a template. Pages with a null url count as
+    whole text is equal count once, towards a template and towards the host's pages. Pages with a null url count as
     one host. Repeated rows each get their row; other columns are ignored.
     """
     host = F.coalesce(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))
@@ -155,9 +158,10 @@ def extract_text(pages: DataFrame, html_col: str = "html", id_col: str = "page_i
     subtrees = F.array_distinct(F.flatten("blocks.around"))
     doubtful = F.size(subtrees) > 0
     seen = read.where(doubtful).select("host", "row_key", F.xxhash64("blocks.text").alias("page"), F.explode(subtrees).alias("subtree"))
-    sizes = read.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    sizes = read.select("host", F.xxhash64("blocks.text").alias("page")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     templates = (seen.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") >= least_pages).join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")))
+                     .where(F.col("n") >= least_pages).join(sizes, "host")
+                     .where((F.col("n") >= least_share * F.col("pages")) | (F.col("n") >= enough_pages)))
     recurring = (seen.join(templates.select("host", "subtree"), ["host", "subtree"])
                      .groupBy("row_key").agg(F.collect_set("subtree").alias("templates")))
     kept = F.expr("filter(blocks, b -> templates IS NULL OR NOT arrays_overlap(b.around, templates))")

@@ -291,3 +291,15 @@ def test_page_text(spark):
     assert len(found) == len(rows)
     assert found[105].text == "Story number 5"
     assert found[205].text == "A passage quoted on every page of the site. Own 5"
+
+
+def test_templates_among_copies_and_on_large_hosts(spark):
+    menu = "<div>Follow us everywhere</div><div>Story number {}</div>"
+    copied = [page(menu.format(i), "http://copied.example/x", i) for i in range(12)]
+    copies = [page("<div>The same page</div>", "http://copied.example/x", 1000 + i) for i in range(400)]
+    large = [page((menu if i < 110 else "<div>Story number {}</div>").format(i), "http://large.example/x", 2000 + i) for i in range(2750)]
+    docs = spark.createDataFrame([*copied, *copies, *large], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extraction.extract_text(docs).collect()}
+    assert {i: found[i] for i in range(12)} == {i: f"Story number {i}" for i in range(12)}
+    assert {found[2000 + i] for i in range(2750)} == {f"Story number {i}" for i in range(2750)}
+    assert found[1000] == "The same page"
