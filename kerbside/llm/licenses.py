@@ -112,8 +112,9 @@ def _short_hits(docs: DataFrame, known: list[tuple[str, int, str]], length: int)
     """The same for each place of the notices of ``length`` words, which is less than SHINGLE."""
     listed = _with_shingles(docs.sparkSession.createDataFrame(known, _KNOWN), "_text", length)
     table = F.broadcast(listed.select("license", F.element_at("_shingles", 1).alias("_shingle")).distinct())
+    # The outer form keeps Spark from filtering by the size of _shingles, for which it would split the text once per word.
     runs = _with_shingles(_with_words(docs, known), "_text", length).select(
-        "doc_id", F.xxhash64("_text").alias("_row"), F.posexplode("_shingles").alias("_place", "_shingle"))
+        "doc_id", F.xxhash64("_text").alias("_row"), F.posexplode_outer("_shingles").alias("_place", "_shingle"))
     return runs.join(table, "_shingle").select("doc_id", "_row", "license", (F.col("_place") + 1).alias("_start"),
                                                F.lit(1.0).alias("containment"))
 
