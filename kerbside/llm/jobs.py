@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import (
     attribution,
+    collisions,
     decontamination,
     exact,
     extraction,
@@ -95,3 +96,8 @@ def join_similar(spark: SparkSession, base: str) -> DataFrame:
 def extract_pages(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extract_text(table(spark, base, "pages"))
+
+
+def mark_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to and whether it stays."""
+    return collisions.near_duplicates(table(spark, base, "documents"))

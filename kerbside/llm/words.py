@@ -75,10 +75,11 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = last
 
 
-def words_of(column: pa.Array) -> Iterator[Words]:
+def words_of(column: pa.Array, in_word: np.ndarray = IN_WORD) -> Iterator[Words]:
+    """The words of each chunk; ``in_word`` says of each lowered byte whether it belongs to a word."""
     for first_row, last_row, data, offsets in text_chunks(column):
         low = LOWER[data]
-        inside = IN_WORD[low]
+        inside = in_word[low]
         heads = offsets[:-1][offsets[:-1] < len(low)]
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
