@@ -1,8 +1,9 @@
 """Near-duplicate texts by an inverted join on the coordinates of MinHash signatures.
 
-A text is a set of word shingles, and its signature the smallest shingle under each of
-several hash functions: two texts agree in a coordinate with a probability equal to
-their Jaccard similarity. Every set is posted under its coordinate-value pairs, and
+A text is a set of word shingles. Each coordinate of its signature holds the smallest shingles under
+HASHES hash functions, so two texts agree in a coordinate with a probability of their Jaccard similarity
+to the power of HASHES: often if they are near copies, hardly ever if they only share common phrases.
+Every set is posted under its coordinate-value pairs, and
 sets that collide in enough of them are candidates. Three rules keep this small:
 
 - Values that only one set has are never posted, and a set with too few shared values
@@ -36,11 +37,12 @@ SHINGLE = 2
 #: Shared shingles times 100 must reach so many times the shingles of both texts together.
 PERCENT = 80
 COORDINATES = 32
+HASHES = 4
 #: The greatest chance that a pair just at the threshold is missed.
 MISSED = 1e-5
 #: Groups of more sets than this are compared in parts: signatures, and whole texts.
 SIGNATURE_BLOCK = 8192
-TEXT_BLOCK = 512
+TEXT_BLOCK = 2048
 
 #: Words end only at ASCII white space.
 IN_WORD = np.ones(256, dtype=bool)
@@ -52,7 +54,7 @@ _LINKS = "key long, other long"
 
 def least_matches(coordinates: int = COORDINATES, percent: int = PERCENT, missed: float = MISSED) -> int:
     """The most collisions that a pair at the threshold reaches with a probability of 1 - ``missed`` or more."""
-    alike, below = percent / 100, 0.0
+    alike, below = (percent / 100) ** HASHES, 0.0
     for matches in range(coordinates):
         below += comb(coordinates, matches) * alike ** matches * (1 - alike) ** (coordinates - matches)
         if below > missed:
@@ -85,7 +87,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, coordinates: int)
                 heads = (np.cumsum(sizes) - sizes)[full]
                 keys[full] = mixed(np.add.reduceat(mixed(every + np.uint64(1)), heads) + sizes[full].astype(np.uint64))
                 for i in range(coordinates):
-                    values = mixed(np.minimum.reduceat(every * _FACTORS[i], heads)) >> np.uint64(16)
+                    values = np.zeros(len(full), dtype=np.uint64)
+                    for factor in _FACTORS[i * HASHES:(i + 1) * HASHES]:
+                        values = mixed(values ^ np.minimum.reduceat(every * factor, heads))
+                    values >>= np.uint64(16)
                     places[full, i] = (values | np.uint64(i) << np.uint64(48)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, len(sets)), batch.column(1).slice(first, len(sets)), pa.array(keys.view(np.int64)),
@@ -93,19 +98,19 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, coordinates: int)
                 names)
 
 
-def spanning_pairs(group: np.ndarray, label: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
-                   ) -> list[tuple[int, int]]:
-    """Pairs of alike rows that connect what is connected within each group, and no more than that takes.
+def connected_rows(group: np.ndarray, label: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, first row connected with each): what is connected through alike rows within each group.
 
     Equal groups stand together. ``alike`` compares the rows at two arrays of positions.
-    Rows with equal labels in a group count as connected from the start.
+    Rows with equal labels in a group count as connected from the start, and one of them stands for all.
     """
     order = np.lexsort((label, group))
     root = np.arange(len(group))
     known = (group[order][1:] == group[order][:-1]) & (label[order][1:] == label[order][:-1])
     heads = order[np.maximum.accumulate(np.where(np.concatenate(([True], ~known)), np.arange(len(group)), 0))]
     root[order] = heads
-    pairs: list[tuple[int, int]] = []
+    heads = root == np.arange(len(group))
     active = np.arange(len(group))
     shift = 1
     while len(active := active[active + shift < len(group)]):
@@ -118,9 +123,7 @@ def spanning_pairs(group: np.ndarray, label: np.ndarray, alike: Callable[[np.nda
                     x = root[x]
                 while root[y] != y:
                     y = root[y]
-                if x != y:
-                    root[max(x, y)] = min(x, y)
-                    pairs.append((a, a + shift))
+                root[max(x, y)] = min(x, y)
             while (root != root[root]).any():
                 root = root[root]
         if shift & (shift - 1) == 0:  # now and then, leave out the groups that are all connected
@@ -130,7 +133,8 @@ def spanning_pairs(group: np.ndarray, label: np.ndarray, alike: Callable[[np.nda
             split[number[root != root[np.flatnonzero(first)][number]]] = True
             active = active[split[number[active]]]
         shift += 1
-    return pairs
+    moved = np.flatnonzero(heads & (root != np.arange(len(group))))
+    return moved, root[moved]
 
 
 def _links(batches: Iterator[pa.RecordBatch], compare: Callable) -> Iterator[pa.RecordBatch]:
@@ -138,9 +142,8 @@ def _links(batches: Iterator[pa.RecordBatch], compare: Callable) -> Iterator[pa.
         if len(rows) < 2:
             continue
         keys, group = rows["key"].to_numpy(), rows["group"].to_numpy()
-        pairs = np.array(spanning_pairs(group, rows["label"].to_numpy(), compare(rows["content"].combine_chunks())), dtype=np.int64)
-        if len(pairs):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[pairs[:, 0]]), pa.array(keys[pairs[:, 1]])], ["key", "other"])
+        found, first = connected_rows(group, rows["label"].to_numpy(), compare(rows["content"].combine_chunks()))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[found]), pa.array(keys[first])], ["key", "other"])
 
 
 def _compare_signatures(places: pa.Array, matches: int) -> Callable:
@@ -163,15 +166,16 @@ def _compare_texts(texts: pa.Array, size: int, percent: int) -> Callable:
     return alike
 
 
-def links_within(groups: DataFrame, contents: DataFrame, compare: Callable, block: int, name: str) -> DataFrame:
-    """(key, other): alike members that connect what is connected within each group.
+def connected_within(groups: DataFrame, contents: DataFrame, compare: Callable, block: int, name: str) -> DataFrame:
+    """(node, component) of the keys that are connected through alike members of the same group.
 
     ``groups`` has group and key, ``contents`` key and content. A large group is first compared in parts
     that share one member, which connects a crowd of near copies. Then only the members that are
     still apart from that one are compared with all others, in pairs of blocks.
     """
     def linked(rows: DataFrame) -> DataFrame:
-        return (rows.join(contents, "key").repartition("group").sortWithinPartitions("group")
+        # Once written, the small side's size is known, and the contents need no exchange where it can be broadcast.
+        return (stored(rows, f"{name}-groups").join(contents, "key").repartition("group").sortWithinPartitions("group")
                     .mapInArrow(lambda batches: _links(batches, compare), _LINKS))
 
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("leader")).where("size > 1")
@@ -180,14 +184,16 @@ def links_within(groups: DataFrame, contents: DataFrame, compare: Callable, bloc
         F.array(F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")))
     first = stored(linked(members.withColumn("part", F.explode(parts)).select(
         F.xxhash64("group", "part").alias("group"), "key", F.col("key").alias("label"))), f"{name}-links")
+    classes = connected_components(first)
     large = members.where("parts > 1")
     if large.isEmpty():
-        return first
-    classes = connected_components(first).select(F.col("node").alias("key"), "component")
-    labels = large.join(classes, "key", "left").withColumn("label", F.coalesce("component", "key"))
+        return classes
+    labels = large.join(classes.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("component", "key"))
     leaders = labels.where("key = leader").select("group", F.col("label").alias("main"))
     sides = stored(labels.join(leaders, "group").select("group", "key", "label", (F.col("label") != F.col("main")).alias("apart")),
                    f"{name}-sides")
+    if sides.where("apart").isEmpty():
+        return classes
     blocks = sides.groupBy("group").agg(F.ceil(F.count_if("apart") / block).cast("int").alias("n_apart"),
                                         F.ceil(F.count_if(~F.col("apart")) / block).cast("int").alias("n_rest")).where("n_apart > 0")
     at = F.when(F.col("apart"), F.pmod(F.xxhash64("key"), F.col("n_apart"))).otherwise(
@@ -195,7 +201,7 @@ def links_within(groups: DataFrame, contents: DataFrame, compare: Callable, bloc
     others = F.sequence(F.lit(0), F.when(F.col("apart"), F.col("n_apart") + F.col("n_rest")).otherwise(F.col("n_apart")) - 1)
     pairs = (sides.join(blocks, "group").withColumn("at", at).withColumn("with", F.explode(others))
                   .select(F.xxhash64("group", F.least("at", "with"), F.greatest("at", "with")).alias("group"), "key", "label"))
-    return first.union(stored(linked(pairs), f"{name}-more-links"))
+    return connected_components(first.union(stored(linked(pairs), f"{name}-more-links")))
 
 
 def rare_postings(sets: DataFrame, coordinates: int, matches: int) -> DataFrame:
@@ -233,15 +239,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("places").alias("places")), "signature-sets")
 
     lists = rare_postings(sets, coordinates, matches).select("group", F.col("set_key").alias("key"))
-    candidates = links_within(lists, sets.select(F.col("set_key").alias("key"), F.col("places").alias("content")),
-                              partial(_compare_signatures, matches=matches), SIGNATURE_BLOCK, "signature")
-    crowds = connected_components(candidates).join(sets.select(F.col("set_key").alias("node"), "row_key"), "node")
-    found = links_within(crowds.select(F.col("component").alias("group"), F.col("row_key").alias("key")),
+    candidates = connected_within(lists, sets.select(F.col("set_key").alias("key"), F.col("places").alias("content")),
+                                  partial(_compare_signatures, matches=matches), SIGNATURE_BLOCK, "signature")
+    crowds = candidates.join(sets.select(F.col("set_key").alias("node"), "row_key"), "node")
+    classes = connected_within(crowds.select(F.col("component").alias("group"), F.col("row_key").alias("key")),
                          source.select(F.col("row_key").alias("key"), F.col("text").alias("content")),
                          partial(_compare_texts, size=shingle, percent=percent), TEXT_BLOCK, "near-duplicate")
 
     known = (sets.select("set_key", "row_key", "doc_id")
-                 .join(connected_components(found).withColumnRenamed("node", "row_key"), "row_key", "left")
+                 .join(classes.withColumnRenamed("node", "row_key"), "row_key", "left")
                  .withColumn("component", F.coalesce("component", "row_key")))
     least = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = known.join(least, "component").select("set_key", "component_id")

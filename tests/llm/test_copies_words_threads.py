@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import collisions, spelling, threads
 from kerbside.llm.groups import whole_groups
-from kerbside.operators.components import connected_components
 from tests.llm.test_operators import SCHEMA, texts
 
 
@@ -84,7 +83,7 @@ def test_crowds_larger_than_a_block_are_compared_whole(spark):
         return lambda a, b: pa.array([len(own[i] & own[j]) >= 0.8 * len(own[i] | own[j]) for i, j in zip(a, b, strict=True)]).to_numpy(
             zero_copy_only=False)
 
-    found = {r[0]: r[1] for r in connected_components(collisions.links_within(groups, contents, compare, 16, "test")).collect()}
+    found = {r[0]: r[1] for r in collisions.connected_within(groups, contents, compare, 16, "test").collect()}
     expected = components(sorted(sets), lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
     assert {i: found.get(i, i) for i in sets} == expected
 
