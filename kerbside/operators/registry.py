@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,11 +35,11 @@ PERMIT_COLUMNS = ["id", "plate_number", "permit_type", "zone_id", "start_date",
 OWNER_COLUMNS = ["id", *OWNER_FIELDS]
 
 
-def _any_null(cols: list[str]) -> Column:
+def any_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def _flag_in(df: DataFrame, col: str, table: DataFrame, table_col: str, flag: str) -> DataFrame:
+def flag_in(df: DataFrame, col: str, table: DataFrame, table_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the non-NULL value of ``col`` occurs in ``table_col``."""
     keys = table.where(F.col(table_col).isNotNull()).select(F.col(table_col).alias(col)).distinct() \
         .withColumn(flag, F.lit(True))
@@ -76,8 +75,8 @@ def _permit_dates(ts: Column, years: int | None = None) -> tuple[Column, Column]
 def add_owners(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Owners with generated ids; a missing field or an email in use rejects."""
     r = reqs.select("request_id", "ts", *OWNER_FIELDS)
-    r = _flag_in(r, "email", register.owners, "email", "_stored_email")
-    missing = _any_null(OWNER_REQUIRED)
+    r = flag_in(r, "email", register.owners, "email", "_stored_email")
+    missing = any_null(OWNER_REQUIRED)
     r = r.withColumn("_ok", ~missing & ~F.col("_stored_email"))
     r = resolve_first_come(r, "_ok", ["email"])
     reason = _first_reason([(missing, "missing_field"), (F.col("_stored_email") | F.col("dup_email"), "duplicate_email")])
@@ -89,7 +88,7 @@ def add_owners(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str
 
 
 def _car_checks(r: DataFrame, register: Register, policy: Policy) -> DataFrame:
-    return _flag_in(r, "plate_number", register.car_data, "plate_number", "_stored_car")
+    return flag_in(r, "plate_number", register.car_data, "plate_number", "_stored_car")
 
 
 def _plate_check(policy: Policy) -> list[tuple[Column, str]]:
@@ -105,8 +104,8 @@ def add_cars(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLIC
     """Cars of known owners; weight bounds and plate uniqueness are checked."""
     r = reqs.select("request_id", "ts", *CAR_COLUMNS)
     r = _car_checks(r, register, policy)
-    r = _flag_in(r, "owner_id", register.owners, "id", "_known_owner")
-    static = [(_any_null(CAR_COLUMNS), "missing_field"), *_plate_check(policy),
+    r = flag_in(r, "owner_id", register.owners, "id", "_known_owner")
+    static = [(any_null(CAR_COLUMNS), "missing_field"), *_plate_check(policy),
               (~weight_ok(F.col("weight"), policy), "bad_weight"), (~F.col("_known_owner"), "unknown_owner")]
     r = r.withColumn("_ok", _first_reason(static + [(F.col("_stored_car"), "duplicate_plate")]).isNull())
     r = resolve_first_come(r, "_ok", ["plate_number"])
@@ -120,9 +119,9 @@ def issue_permits(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_
                   ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Permits from the request day to 1 February of the following year, or for a term of whole ``years``."""
     r = reqs.select("request_id", "ts", "plate_number", "permit_type", "zone_id")
-    r = _flag_in(r, "plate_number", register.car_data, "plate_number", "_known_car")
-    r = _flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
-    static = [(_any_null(["plate_number", "permit_type", "zone_id"]), "missing_field"), *_plate_check(policy),
+    r = flag_in(r, "plate_number", register.car_data, "plate_number", "_known_car")
+    r = flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
+    static = [(any_null(["plate_number", "permit_type", "zone_id"]), "missing_field"), *_plate_check(policy),
               (~F.col("permit_type").isin(*policy.permit_types), "bad_type"), (~F.col("_known_car"), "unknown_car")]
     r = r.withColumn("_ok", _first_reason(static + [(F.col("_stored_permit"), "duplicate_plate")]).isNull())
     r = resolve_first_come(r, "_ok", ["plate_number"])
@@ -143,13 +142,13 @@ def register_new_owners(reqs: DataFrame, register: Register, policy: Policy = DE
     """Owner, car and permit per request, all or nothing."""
     r = reqs.select("request_id", "ts", *OWNER_FIELDS, "manufacturer", "weight", "permit_type", "zone_id",
                     "plate_number")
-    r = _flag_in(r, "email", register.owners, "email", "_stored_email")
-    r = _flag_in(r, "plate_number", register.car_data, "plate_number", "_stored_car")
-    r = _flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
-    m_owner = _any_null(OWNER_REQUIRED)
-    m_car = _any_null(["plate_number", "manufacturer", "weight"])
+    r = flag_in(r, "email", register.owners, "email", "_stored_email")
+    r = flag_in(r, "plate_number", register.car_data, "plate_number", "_stored_car")
+    r = flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
+    m_owner = any_null(OWNER_REQUIRED)
+    m_car = any_null(["plate_number", "manufacturer", "weight"])
     bad_w = ~weight_ok(F.col("weight"), policy)
-    m_permit = _any_null(["permit_type", "zone_id"])
+    m_permit = any_null(["permit_type", "zone_id"])
     bad_t = ~F.col("permit_type").isin(*policy.permit_types)
     static = [(m_owner, "missing_field"), (F.col("_stored_email"), "duplicate_email"), (m_car, "missing_field"),
               *_plate_check(policy), (bad_w, "bad_weight"), (F.col("_stored_car"), "duplicate_plate"), (m_permit, "missing_field"),
@@ -192,14 +191,14 @@ def register_existing_owners(reqs: DataFrame, register: Register, policy: Policy
     r = reqs.select("request_id", "ts", "first_name", "last_name", "plate_number", "manufacturer", "weight",
                     "permit_type", "zone_id")
     r = r.join(resolve_owner(reqs, register.owners), "request_id", "left")
-    r = _flag_in(r, "plate_number", register.car_data, "plate_number", "_stored_car")
-    r = _flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
+    r = flag_in(r, "plate_number", register.car_data, "plate_number", "_stored_car")
+    r = flag_in(r, "plate_number", register.parking_permits, "plate_number", "_stored_permit")
     owner_checks = [(F.col("match_count") == 0, "unknown_owner")]
     if reject_ambiguous:
         owner_checks.append((F.col("match_count") > 1, "ambiguous_owner"))
-    m_car = _any_null(["plate_number", "manufacturer", "weight"])
+    m_car = any_null(["plate_number", "manufacturer", "weight"])
     bad_w = ~weight_ok(F.col("weight"), policy)
-    m_permit = _any_null(["permit_type", "zone_id"])
+    m_permit = any_null(["permit_type", "zone_id"])
     bad_t = ~F.col("permit_type").isin(*policy.permit_types)
     tail = [(m_permit, "missing_field"), (bad_t, "bad_type"), (F.col("_stored_permit"), "duplicate_plate")]
     static = owner_checks + [(m_car, "missing_field"), *_plate_check(policy), (bad_w, "bad_weight"),
@@ -263,7 +262,7 @@ def delete_owners_by_plate(reqs: DataFrame, register: Register) -> tuple[DataFra
 def delete_owners_by_identity(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Every owner matching first name, last name and street exactly, with cascade."""
     keys = ["first_name", "last_name", "street"]
-    who = reqs.where(~_any_null(keys)).select(*keys).distinct()
+    who = reqs.where(~any_null(keys)).select(*keys).distinct()
     owners = register.owners.join(who, keys, "left_semi").select(F.col("id").alias("owner_id")).distinct()
     return _cascade_from_owners(owners, register)
 
@@ -320,8 +319,8 @@ def upsert_streets(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict
 def upsert_zone_prices(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Set zone prices; a price needs a zone with a street. Stored amounts are not repriced."""
     r = reqs.select("request_id", "ts", "zone_id", "parking_price")
-    r = _flag_in(r, "zone_id", register.street_names, "zone_id", "_has_street")
-    reason = _first_reason([(_any_null(["zone_id", "parking_price"]), "missing_field"),
+    r = flag_in(r, "zone_id", register.street_names, "zone_id", "_has_street")
+    reason = _first_reason([(any_null(["zone_id", "parking_price"]), "missing_field"),
                             (~F.col("_has_street"), "unknown_zone")])
     r = r.withColumn("reason", reason)
     win = _latest(r.where(F.col("reason").isNull()), "zone_id", ["parking_price"])
@@ -337,7 +336,7 @@ def upsert_zone_prices(reqs: DataFrame, register: Register) -> tuple[DataFrame,
 def upsert_officers(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Add or rename officers; the latest request per officer id wins."""
     r = reqs.select("request_id", "ts", F.col("officer_id").alias("id"), "first_name", "last_name")
-    ok = r.where(~_any_null(["id", "first_name", "last_name"]))
+    ok = r.where(~any_null(["id", "first_name", "last_name"]))
     win = _latest(ok, "id", ["first_name", "last_name"])
     stored = register.parking_officers.select("id", F.lit(True).alias("_had"))
     result = (win.join(stored, "id", "left")
@@ -345,15 +344,15 @@ def upsert_officers(reqs: DataFrame, register: Register) -> tuple[DataFrame, dic
                          F.when(F.col("_had").isNull(), "added").otherwise("updated").alias("change")))
     table = register.parking_officers.join(result.select("id"), "id", "left_anti") \
         .unionByName(result.select("id", "first_name", "last_name"))
-    rejected = r.where(_any_null(["id", "first_name", "last_name"])).withColumn("reason", F.lit("missing_field"))
+    rejected = r.where(any_null(["id", "first_name", "last_name"])).withColumn("reason", F.lit("missing_field"))
     return result, {"parking_officers": table, "_rejected": rejected}
 
 
 def delete_officers(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Remove officers who issued no fines; the first request deletes, later ones find nothing."""
     r = reqs.select("request_id", "ts", "officer_id")
-    r = _flag_in(r, "officer_id", register.parking_officers, "id", "_known")
-    r = _flag_in(r, "officer_id", register.issued_fines, "officer_id", "_in_use")
+    r = flag_in(r, "officer_id", register.parking_officers, "id", "_known")
+    r = flag_in(r, "officer_id", register.issued_fines, "officer_id", "_in_use")
     deletable = r.where(F.col("_known") & ~F.col("_in_use"))
     first = deletable.groupBy("officer_id").agg(F.min(arrival_order()).alias("_first"))
     r = r.join(first, "officer_id", "left")
@@ -374,7 +373,7 @@ def delete_streets(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict
     r = reqs.select("request_id", "ts", "street")
     streets = register.street_names.where(F.col("street").isNotNull()).select("street", "zone_id")
     r = r.join(streets, "street", "left")
-    r = _flag_in(r, "street", register.issued_fines, "street_name", "_in_use")
+    r = flag_in(r, "street", register.issued_fines, "street_name", "_in_use")
     known = F.col("zone_id").isNotNull()
     cands = (r.where(known & ~F.col("_in_use")).groupBy("street", "zone_id")
               .agg(F.min(arrival_order()).alias("_first")))
@@ -396,104 +395,6 @@ def delete_streets(reqs: DataFrame, register: Register) -> tuple[DataFrame, dict
     return result, {"street_names": table, "zone_prices": prices}
 
 
-# --- the whole feed ---------------------------------------------------------------------------------
-
-OUTCOME_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("kind", T.StringType()),
-                               T.StructField("outcome", T.StringType())])
-
-# Within one batch the kinds apply in this order: reference tables first, then
-# deletions, then additions, so that an addition sees the batch's deletions.
-KIND_ORDER = ("set_street", "set_price", "set_officer", "delete_officer", "delete_street",
-              "delete_car", "delete_owner_by_plate", "delete_owner_by_identity",
-              "add_owner", "register_new", "register_existing", "add_car", "issue_permit")
-
-
-def _outcomes(kind: str, reqs: DataFrame, result: DataFrame, changes: dict[str, DataFrame]) -> DataFrame:
-    """One outcome per request: 'accepted', a rejection reason, or the deletion outcome."""
-    ids = reqs.select("request_id")
-    if "accepted" in result.columns:
-        out = result.select("request_id", F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"))
-    elif "outcome" in result.columns:
-        out = result.select("request_id", "outcome")
-    elif "_rejected" in changes:
-        rejected = changes["_rejected"].select("request_id", F.col("reason").alias("outcome"))
-        out = ids.join(rejected, "request_id", "left").select(
-            "request_id", F.coalesce(F.col("outcome"), F.lit("applied")).alias("outcome"))
-    else:
-        out = ids.select("request_id", F.lit("applied").alias("outcome"))
-    return out.select("request_id", F.lit(kind).alias("kind"), "outcome")
-
-
-OPERATORS = {
-    "set_street": upsert_streets, "set_price": upsert_zone_prices, "set_officer": upsert_officers,
-    "delete_officer": delete_officers, "delete_street": delete_streets, "delete_car": delete_cars,
-    "delete_owner_by_plate": delete_owners_by_plate, "delete_owner_by_identity": delete_owners_by_identity,
-    "add_owner": add_owners, "register_new": register_new_owners, "register_existing": register_existing_owners,
-    "add_car": add_cars, "issue_permit": issue_permits,
-}
-
-
-# Kinds whose checks depend on the policy.
-WITH_POLICY = frozenset(("register_new", "register_existing", "add_car", "issue_permit"))
-
-
-def apply_registry_batch(reqs: DataFrame, register: Register, policy: Policy = DEFAULT_POLICY
-                         ) -> tuple[Register, DataFrame]:
-    """Apply one batch of register requests of all kinds; returns the new register and outcomes.
-
-    Each kind is handled by its operator in (ts, request_id) order; kinds follow
-    ``KIND_ORDER``. The
-    operators checkpoint their per-request results; the tables are
-    materialised once per batch by the caller. Unknown kinds are 'bad_kind'.
-    """
-    reqs = reqs.checkpoint(eager=True)
-    present = {r["kind"] for r in reqs.select("kind").distinct().collect()}
-    outcomes = [reqs.where(~F.coalesce(F.col("kind").isin(*KIND_ORDER), F.lit(False)))
-                .select("request_id", "kind", F.lit("bad_kind").alias("outcome"))]
-    for kind in KIND_ORDER:
-        if kind not in present:
-            continue
-        part = reqs.where(F.col("kind") == kind)
-        result, changes = (OPERATORS[kind](part, register, policy) if kind in WITH_POLICY
-                           else OPERATORS[kind](part, register))
-        outcomes.append(_outcomes(kind, part, result, changes))
-        # Later kinds read these tables several times; keep one evaluated copy
-        # (memory, spilling to disk) instead of re-running the earlier kinds.
-        tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in changes.items()
-                  if not name.startswith("_")}
-        register = register.replace(**tables)
-    return register, reduce(lambda a, b: a.unionByName(b), outcomes)
-
-
-def chunk_of(ts: Column, chunk_days: int) -> Column:
-    """Consecutive spans of ``chunk_days`` UTC days, numbered in time order."""
-    return F.floor(F.unix_seconds(ts) / F.lit(chunk_days * 86400)).cast("long")
-
-
-def apply_in_chunks(reqs: DataFrame, register: Register, save, chunk_days: int = 14,
-                    policy: Policy = DEFAULT_POLICY) -> tuple[Register, list[DataFrame]]:
-    """Apply requests chunk by chunk in time order; ``save(i, name, df)`` materialises each changed table.
-
-    Between chunks the arrival order is exact; a chunk is one batch for
-    ``apply_registry_batch``. Saving after each chunk cuts the lineage, and the
-    evaluated copies of the chunk are released once saved.
-    """
-    reqs = reqs.withColumn("_chunk", chunk_of(F.col("ts"), chunk_days)).checkpoint(eager=True)
-    chunks = sorted(r["_chunk"] for r in reqs.select("_chunk").distinct().collect())
-    outcomes = []
-    for i, c in enumerate(chunks):
-        before = register.tables()
-        register, outcome = apply_registry_batch(reqs.where(F.col("_chunk") == c).drop("_chunk"), register, policy)
-        changed = {name: save(i, name, table) for name, table in register.tables().items()
-                   if table is not before[name]}
-        outcomes.append(save(i, "_outcomes", outcome))
-        for name, table in register.tables().items():
-            if table is not before[name]:
-                table.unpersist()
-        register = register.replace(**changed)
-    return register, outcomes
-
-
 # --- bulk appends -----------------------------------------------------------------------------------
 
 # Defaults of omitted columns; every other omitted column is NULL.
@@ -544,7 +445,7 @@ def with_faults(rows: DataFrame, table: str, parents: Register, stored: DataFram
     row in ``parents``) and 'duplicate' (a key or unique value that ``stored`` has, or a
     row without the faults before and with a lower key; of rows with equal keys one enters).
     """
-    checks = [(_any_null(list(REQUIRED_COLUMNS[table])), "null_required")]
+    checks = [(any_null(list(REQUIRED_COLUMNS[table])), "null_required")]
     if table == "car_data":
         checks.append((~weight_ok(F.col("weight"), policy), "bad_weight"))
     if table == "parking_permits":
@@ -553,14 +454,14 @@ def with_faults(rows: DataFrame, table: str, parents: Register, stored: DataFram
         checks.append((~F.col("already_paid").isin(*policy.paid_flags), "bad_enum"))
     found = rows
     for i, (column, parent, parent_column) in enumerate(REFERENCES.get(table, ())):
-        found = _flag_in(found, column, getattr(parents, parent), parent_column, f"_parent{i}")
+        found = flag_in(found, column, getattr(parents, parent), parent_column, f"_parent{i}")
         checks.append((F.col(column).isNotNull() & ~F.col(f"_parent{i}"), "orphan"))
     found = found.withColumn("_fault", _first_reason(checks))
     order = [KEY_COLUMN[table], *[c for c in REGISTER_SCHEMAS[table].fieldNames() if c != KEY_COLUMN[table]]]
     repeated = []
     for i, column in enumerate(UNIQUE_COLUMNS[table]):
         if stored is not None:
-            found = _flag_in(found, column, stored, column, f"_stored{i}")
+            found = flag_in(found, column, stored, column, f"_stored{i}")
             repeated.append(F.col(f"_stored{i}"))
         sound = Window.partitionBy(column, F.col("_fault").isNull()).orderBy(*order)
         found = found.withColumn(f"_place{i}", F.row_number().over(sound))

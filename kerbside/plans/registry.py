@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import registry as ops
+from kerbside.operators.replay import permit_history, replay_requests
 from kerbside.operators.reports import price_deletions
 from kerbside.plans.common import Outputs, register, requests
 
@@ -290,24 +291,23 @@ FROM k
 """
 
 
-def apply_registry_requests(spark: SparkSession, base: str, chunk_days: int = 14) -> DataFrame:
-    """The whole register change feed applied in arrival order, chunk by chunk.
+def apply_registry_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The whole register change feed, applied request by request in arrival order.
 
-    Chunks are consecutive spans of ``chunk_days`` UTC days of ts; between
-    chunks the arrival order is exact, within a chunk the kinds apply in
-    ``KIND_ORDER``. The register after each chunk is written to the output
-    folder, and the last one is the new snapshot. Returns one outcome per request.
+    Writes the new register and returns one outcome per request.
     """
-    reg = register(spark, base)
     out = Outputs(spark, "apply_registry_requests")
+    done = replay_requests(requests(spark, base, "registry_requests"), register(spark, base))
+    for name, table in done.register.tables().items():
+        out.write(table, f"register/{name}")
+    return out.write(done.outcomes, "outcomes")
+
 
-    def save(i: int, name: str, df: DataFrame) -> DataFrame:
-        return out.write(df, f"outcomes/chunk={i}" if name == "_outcomes" else f"register_{i}/{name}")
+def list_permit_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every permit a car ever had, after all register changes in the order in which they happened."""
+    reg, reqs = register(spark, base), requests(spark, base, "registry_requests")
+    return permit_history(replay_requests(reqs, reg, ("ts", "request_id")), reg.parking_permits, reqs)
 
-    reg, outcomes = ops.apply_in_chunks(requests(spark, base, "registry_requests"), reg, save, chunk_days)
-    if not outcomes:
-        return spark.createDataFrame([], ops.OUTCOME_SCHEMA)
-    return spark.read.parquet(out.path("outcomes")).select(*ops.OUTCOME_SCHEMA.fieldNames())
 
 DELETE_ZONE_PRICES_SQL = """
 SELECT zone_id, CASE WHEN zone_id NOT IN (SELECT zone_id FROM zone_prices WHERE zone_id IS NOT NULL) THEN 'unknown'
