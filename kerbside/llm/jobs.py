@@ -77,7 +77,7 @@ def plan_shards(spark: SparkSession, base: str) -> DataFrame:
 def identify_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of every document, from profiles that leave out a quarter of the ids."""
     docs = table(spark, base, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     profiles = language.learn_profiles(docs.where(~held_out))
     found = language.identify_language(docs, profiles)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.storage import stored
-from kerbside.llm.words import Words, words_of
+from kerbside.llm.words import Words, said_again, words_of
 
 #: Labelled texts that the classifier reads at most, nearly; they are chosen by a hash of their id.
 SAMPLE = 3_000
@@ -47,7 +47,7 @@ class Domains(NamedTuple):
 def _style(words: Words) -> np.ndarray:
     """Per text: share of repeated words, share of bytes that are neither words nor spaces, and 1."""
     rows = words.last_row - words.first_row
-    again = np.concatenate(([False], words.hashes[1:] == words.hashes[:-1])) if len(words.hashes) else np.zeros(0, bool)
+    again = said_again(words)
     inside = np.concatenate(([0], np.cumsum(words.ends - words.starts)))[words.first]
     spaces = np.concatenate(([0], np.cumsum((words.data == 32) | (words.data == 10))))[words.offsets]
     size = np.maximum(1, np.diff(words.offsets))

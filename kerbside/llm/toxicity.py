@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.words import Words, words_of
+from kerbside.llm.words import Words, said_again, words_of
 
 #: Labelled texts that the fit reads at most, nearly; they are chosen by a hash of their id.
 SAMPLE = 5_000
@@ -46,7 +46,7 @@ def _features(words: Words) -> np.ndarray:
     kinds = [words.hashes, *(words.hash_of(words.starts, np.minimum(words.starts + n, words.ends)) * np.uint64(2 * n + 1)
                              for n in PREFIXES)]
     numbers = np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for x in kinds])
-    numbers[:, 1:][:, words.hashes[1:] == words.hashes[:-1]] = NO_FEATURE
+    numbers[:, said_again(words)] = NO_FEATURE
     return numbers
 
 

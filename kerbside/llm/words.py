@@ -42,6 +42,15 @@ class Words(NamedTuple):
         return mixed((self.sums[ends] - self.sums[starts]) * powers(len(self.data))[1][starts])
 
 
+def said_again(words: Words) -> np.ndarray:
+    """For each word, whether the one before it in the same text is the same."""
+    again = np.zeros(len(words.hashes), dtype=bool)
+    again[1:] = words.hashes[1:] == words.hashes[:-1]
+    heads = words.first[:-1]
+    again[heads[heads < len(again)]] = False
+    return again
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; a bijection."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD)
