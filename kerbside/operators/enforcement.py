@@ -8,7 +8,7 @@ loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.timecols import as_timestamp, event_day
@@ -71,16 +71,30 @@ def _zoned_checks(checks: DataFrame, register: Register) -> DataFrame:
 
 
 def valid_holding_flags(requests: DataFrame, holdings: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Per request_id: has_permit and has_session valid at the request's time."""
+    """Per request_id: has_permit and has_session valid at the request's time.
+
+    A car has one permit at most, so permits are joined. Sessions can be many: with the requests of the same car, zone and
+    day in order of time, a request is covered if the latest end of all sessions begun so far is not over yet.
+    The work is linear however many sessions and requests a car has, and spread by day.
+    """
     req = requests.select("request_id", "plate_number", "zone_id", F.col(ts_col).alias("_t")) \
         .where(F.col("plate_number").isNotNull() & F.col("zone_id").isNotNull())
-    h = holdings.select(F.col("plate_number").alias("_p"), F.col("zone_id").alias("_z"), "kind",
-                        "start_date", "end_date")
-    cond = (req["plate_number"] == h["_p"]) & (req["zone_id"] == h["_z"]) & _valid_at(req["_t"])
-    hits = req.join(h, cond, "inner")
-    return hits.groupBy("request_id").agg(
-        F.max((F.col("kind") == "permit").cast("int")).cast("boolean").alias("has_permit"),
-        F.max((F.col("kind") == "session").cast("int")).cast("boolean").alias("has_session"))
+    p = holdings.where("kind = 'permit'").select(F.col("plate_number").alias("_p"), F.col("zone_id").alias("_z"), "kind",
+                                                 "start_date", "end_date")
+    cond = (req["plate_number"] == p["_p"]) & (req["zone_id"] == p["_z"]) & _valid_at(req["_t"])
+    permitted = req.join(p, cond, "left_semi").select("request_id", F.lit(True).alias("permit"), F.lit(False).alias("session"))
+
+    days = F.explode(F.sequence(event_day(F.col("start_date")), event_day(F.col("end_date"))))
+    sessions = holdings.where("kind = 'session' AND start_date <= end_date").select(
+        "plate_number", "zone_id", days.alias("day"), F.col("start_date").alias("at"), F.col("end_date").alias("until"),
+        F.lit(None).cast(req.schema["request_id"].dataType).alias("request_id"))
+    asked = req.where(F.col("_t").isNotNull()).select("plate_number", "zone_id", event_day(F.col("_t")).alias("day"), F.col("_t").alias("at"),
+                                                     F.lit(None).cast("timestamp").alias("until"), "request_id")
+    so_far = (Window.partitionBy("plate_number", "zone_id", "day").orderBy("at", F.col("request_id").isNotNull())
+                    .rowsBetween(Window.unboundedPreceding, 0))
+    parked = (sessions.union(asked).withColumn("_until", F.max("until").over(so_far))
+                      .where("request_id IS NOT NULL AND _until >= at").select("request_id", F.lit(False), F.lit(True)))
+    return permitted.union(parked).groupBy("request_id").agg(F.max("permit").alias("has_permit"), F.max("session").alias("has_session"))
 
 
 def authorization_verdict(checks: DataFrame, register: Register, log: DataFrame | None,

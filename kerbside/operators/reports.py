@@ -208,7 +208,7 @@ def receivables_by_day(fines: DataFrame) -> DataFrame:
     """
     issued = F.to_date("fine_date")
     paid = F.when(F.col("already_paid") == "YES", F.greatest(issued, F.coalesce(F.to_date("payment_date"), issued)))
-    overdue = F.greatest(issued, F.date_add(F.to_date("payment_deadline"), 1))
+    overdue = F.when(F.col("payment_deadline").isNotNull(), F.greatest(issued, F.date_add(F.to_date("payment_deadline"), 1)))
     amount = F.coalesce("surcharge_rate", F.lit(0.0)).cast("decimal(20,6)")
     none, one = F.lit(0), F.lit(1)
     zero = F.lit(0).cast("decimal(20,6)")

@@ -4,7 +4,7 @@ A fine whose deadline has passed by the reporting instant has an outcome:
 late when it is still unpaid or was paid after its deadline. A logistic
 regression (Spark ML, trained with distributed tree aggregation) learns the
 chance of a late payment from the fine's zone, amount, time of issue, the
-plate's registration and its number of fines; unpaid fines still within
+plate's registration and its number of earlier fines; unpaid fines still within
 their deadline are scored.
 """
 
@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.plates import plate_format_ok
@@ -29,10 +29,10 @@ NUMERIC = ["amount", "amount_missing", "hour", "weekday", "registered", "plate_f
 def fine_features(register: Register) -> DataFrame:
     """One row per dated fine with its model inputs and its payment outcome columns."""
     fines = register.issued_fines.where(F.col("fine_date").isNotNull() & F.col("payment_deadline").isNotNull())
-    per_plate = fines.groupBy("plate_number").agg(F.count(F.lit(1)).alias("plate_fines"))
+    # Only what was known when a fine was issued: the plate's fines before it.
+    earlier = F.rank().over(Window.partitionBy("plate_number").orderBy("fine_date")) - 1
     cars = register.car_data.select("plate_number").distinct().withColumn("registered", F.lit(1.0))
-    f = (with_zone(fines, register, "street_name")
-         .join(per_plate, "plate_number", "left").join(cars, "plate_number", "left"))
+    f = with_zone(fines.withColumn("plate_fines", earlier), register, "street_name").join(cars, "plate_number", "left")
     return f.select(
         "id", "plate_number", "payment_deadline", "already_paid", "payment_date",
         F.coalesce(F.col("zone_id"), F.lit(0)).cast("double").alias("zone"),
