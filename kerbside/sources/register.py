@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -148,10 +149,20 @@ def write_register(register: Register, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def read_written_register(spark: SparkSession, out_dir: str) -> Register:
-    """Read back a register written by :func:`write_register`."""
+def read_written_register(spark: SparkSession, out_dir: str, fines_from: dt.date | None = None, fines_before: dt.date | None = None
+                          ) -> Register:
+    """Read back a register written by :func:`write_register`.
+
+    With ``fines_from`` and ``fines_before`` only the fines of the days between them are there, the first day included
+    and the last one not, and only the folders of their months are read.
+    """
     tables = {}
     for name, schema in REGISTER_SCHEMAS.items():
         df = spark.read.parquet(table_path(out_dir, name))
+        if name == "issued_fines" and fines_from is not None:
+            df = df.where((F.col("fine_month") >= f"{fines_from:%Y-%m}") & (F.to_date("fine_date") >= F.lit(fines_from)))
+        if name == "issued_fines" and fines_before is not None:
+            last = fines_before - dt.timedelta(days=1)
+            df = df.where((F.col("fine_month") <= f"{last:%Y-%m}") & (F.to_date("fine_date") < F.lit(fines_before)))
         tables[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return Register(**tables)

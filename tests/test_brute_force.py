@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside.operators.firstcome import resolve_first_come
 from kerbside.plans import analysis, registry, sessions
 from tests.conftest import data_dir, rows_of_spark
 
@@ -159,3 +160,16 @@ def test_owner_entities_are_connected_components(spark, dataset):
     expected = _components(table(base, "owners"))
     got = {r[0]: (r[1], r[2]) for r in rows_of_spark(analysis.owner_entity_resolution(spark, base))}
     assert got == expected
+
+
+def test_a_chain_of_a_thousand_conflicts_takes_few_jobs(spark):
+    """Every request made up for the test shares its email with the one before and its plate with the one after."""
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 1, 20), f"mail{i // 2}", f"plate{(i + 1) // 2}", True) for i in range(1000)],
+                                 "request_id long, ts timestamp, email string, plate_number string, ok boolean")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("conflicts", "a chain of conflicts")
+    found = {r["request_id"]: r["accepted"] for r in resolve_first_come(rows, "ok", ["email", "plate_number"]).collect()}
+    jobs = len(tracker.getJobIdsForGroup("conflicts"))
+    spark.sparkContext.setJobGroup("other", "")
+    assert found == {i: i % 2 == 0 for i in range(1000)}
+    assert jobs < 150

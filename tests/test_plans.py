@@ -4,12 +4,17 @@ Python UDFs, and filters and column pruning reach the Parquet scan."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbside.operators.fines import fines_between
 from kerbside.plans import analysis, enforcement, fines, quality, reports, sessions
-from tests.conftest import data_dir
+from kerbside.plans.common import register
+from kerbside.sources.register import read_written_register, write_register
+from tests.conftest import data_dir, rows_of_spark
 
 READ_ONLY = [
     enforcement.check_authorization, enforcement.resolve_zone, enforcement.resolve_price,
@@ -56,3 +61,16 @@ def test_narrow_report_reads_few_columns(spark):
 def test_reference_tables_are_broadcast(spark):
     text = plan_text(enforcement.check_authorization(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text
+
+
+def test_fines_of_a_season_read_only_their_months(spark, tmp_path):
+    start, end = dt.date(2023, 6, 1), dt.date(2023, 9, 1)
+    reg = register(spark, data_dir("sf0.001"))
+    write_register(reg, str(tmp_path / "register"))
+    season = read_written_register(spark, str(tmp_path / "register"), start, end).issued_fines
+    text = plan_text(season)
+    assert "fine_month" in text.split("PartitionFilters:")[1].split("\n")[0]
+    expected = fines_between(reg.issued_fines, start, end)
+    assert sorted(rows_of_spark(season)) == sorted(rows_of_spark(expected)) and expected.count() > 0
+    read = season.select(F.input_file_name()).distinct().collect()
+    assert {r[0].split("fine_month=")[1][:7] for r in read} <= {"2023-06", "2023-07", "2023-08"}
