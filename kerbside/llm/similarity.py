@@ -266,8 +266,9 @@ def _compared(places: DataFrame, entries: DataFrame, sets: DataFrame, slots: int
     """(set_key, root, links) from each bucket; large buckets are compared in pairs of blocks."""
     of_entry = places.groupBy("set_key").agg(F.collect_list(F.struct("path", "bucket")).alias("_at")).select(
         "set_key", F.col("_at.path").alias("paths"), F.col("_at.bucket").alias("buckets"))
-    members = (of_entry.join(entries.select("set_key", "place", "copies"), "set_key")
-                       .join(sets.select("set_key", "place", "grams"), ["set_key", "place"]))
+    # Written first, the few entries with a possible partner are known to be small, and only their n-grams are shuffled.
+    wanted = stored(of_entry.select("set_key").join(entries.select("set_key", "place", "copies"), "set_key"), "similarity-wanted")
+    members = of_entry.join(sets.select("set_key", "place", "grams").join(wanted, ["set_key", "place"]), "set_key")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks).cast("int")
     pairs = F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, block) AS low, greatest(b, block) AS high))")
