@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import row_key
 from kerbside.llm.groups import whole_groups
+from kerbside.llm.sieve import possible
 from kerbside.llm.storage import stored
 from kerbside.llm.words import grams, mixed, words_of
 from kerbside.operators.components import connected_components
@@ -241,10 +242,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     lists = rare_postings(sets, coordinates, matches).select("group", F.col("set_key").alias("key"))
     candidates = connected_within(lists, sets.select(F.col("set_key").alias("key"), F.col("places").alias("content")),
                                   partial(_compare_signatures, matches=matches), SIGNATURE_BLOCK, "signature")
-    crowds = candidates.join(sets.select(F.col("set_key").alias("node"), "row_key"), "node")
+    crowds = stored(candidates.join(sets.select(F.col("set_key").alias("node"), "row_key"), "node"), "crowds")
+    texts = possible(source.drop("doc_id"), F.col("row_key"), crowds.select("row_key"))
     classes = connected_within(crowds.select(F.col("component").alias("group"), F.col("row_key").alias("key")),
-                         source.select(F.col("row_key").alias("key"), F.col("text").alias("content")),
-                         partial(_compare_texts, size=shingle, percent=percent), TEXT_BLOCK, "near-duplicate")
+                               texts.select(F.col("row_key").alias("key"), F.col("text").alias("content")),
+                               partial(_compare_texts, size=shingle, percent=percent), TEXT_BLOCK, "near-duplicate")
 
     known = (sets.select("set_key", "row_key", "doc_id")
                  .join(classes.withColumnRenamed("node", "row_key"), "row_key", "left")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.sieve import without
 from kerbside.llm.storage import stored
 from kerbside.llm.words import grams, words_of
 
@@ -142,4 +143,4 @@ def row_key(id_col: str, text: str):
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The documents that share no window with the benchmark, with their columns."""
     leaks = stored(find_leaks(docs, benchmark, text, id_col).where("contaminated").select("row_key").distinct(), "leaks")
-    return docs.join(leaks, row_key(id_col, text) == leaks["row_key"], "left_anti")
+    return without(docs, row_key(id_col, text), leaks)

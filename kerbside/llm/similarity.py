@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import row_key
+from kerbside.llm.sieve import possible, without
 from kerbside.llm.storage import stored
 from kerbside.llm.words import grams, mixed, words_of
 from kerbside.operators.components import connected_components
@@ -257,8 +258,8 @@ def one_of_each(docs: DataFrame, text: str = "text", id_col: str = "doc_id") ->
     key = row_key(id_col, text)
     others = found.where(~F.col("first") | F.col("repeated")).select(F.col("row_key").alias("_key"))
     again = stored(found.where(F.col("first") & F.col("repeated")).select(F.col("row_key").alias("_key")), "repeated-rows")
-    rest = docs.join(others, key == F.col("_key"), "left_anti")
-    once = docs.join(again, key == F.col("_key"), "left_semi")
+    rest = without(docs, key, others)
+    once = possible(docs, key, again).join(again, key == F.col("_key"), "left_semi")
     return rest.union(once.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key"))
 
 
@@ -266,9 +267,10 @@ def _compared(places: DataFrame, entries: DataFrame, sets: DataFrame, slots: int
     """(set_key, root, links) from each bucket; large buckets are compared in pairs of blocks."""
     of_entry = places.groupBy("set_key").agg(F.collect_list(F.struct("path", "bucket")).alias("_at")).select(
         "set_key", F.col("_at.path").alias("paths"), F.col("_at.bucket").alias("buckets"))
-    # Written first, the few entries with a possible partner are known to be small, and only their n-grams are shuffled.
+    # Only the n-grams of entries with a possible partner are shuffled.
     wanted = stored(of_entry.select("set_key").join(entries.select("set_key", "place", "copies"), "set_key"), "similarity-wanted")
-    members = of_entry.join(sets.select("set_key", "place", "grams").join(wanted, ["set_key", "place"]), "set_key")
+    grams = possible(sets.select("set_key", "place", "grams"), F.col("set_key"), wanted.select("set_key"))
+    members = of_entry.join(grams.join(wanted, ["set_key", "place"]), "set_key")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks).cast("int")
     pairs = F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, block) AS low, greatest(b, block) AS high))")
