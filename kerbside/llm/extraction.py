@@ -48,17 +48,19 @@ ENDED_BY = {"p": frozenset("""p div ul ol dl table section article h1 h2 h3 h4 h
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*')*)|[^>]*)>|<[!?/][^>]*>""", re.S)
 _MARKS = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-# Marks of what surrounds the furniture, such as with-sidebar.
-_LAYOUT = re.compile(r"\b(?:with|without|has|no)[-_]\w+")
+# Marks of what surrounds the furniture or has none, such as with-sidebar or ad-free.
+_LAYOUT = re.compile(r"\b(?:with|without|has|no)[-_]\w+|\b\w+[-_]free\b")
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 _HIDDEN = re.compile(r"""(?:\s|^)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
 class _Element:
-    __slots__ = ("dropped", "in_article", "name", "parent", "print")
+    __slots__ = ("dropped", "in_article", "in_main", "name", "parent", "print")
 
     def __init__(self, name: str, marks: str, parent: _Element | None):
         self.name, self.parent, self.print = name, parent, zlib.crc32(name.encode())
         self.in_article = name == "article" or parent is not None and parent.in_article
+        self.in_main = name == "main" or parent is not None and parent.in_main
         self.dropped = parent is not None and parent.dropped or name in DROPPED or bool(marks) and name not in ("body", "html") and (
             _HIDDEN.search(marks) is not None
             or any(not FURNITURE.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", m.lower()))) for m in _MARKS.findall(marks)))
@@ -84,13 +86,15 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
             owner = at
         pieces.append(html.unescape(text))
 
-    place = 0
-    while found := _TAG.search(page, place):
+    place, end = 0, page.rfind(">") + 1  # no tag ends after that
+    while found := _TAG.search(page, place, end):
         if found.start() > place:
             add(page[place:found.start()])
         place = found.end()
         name = (found[2] or "").lower()
         if not name:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                place = len(page)
             continue
         if name == "br":
             add(" ")
@@ -115,11 +119,13 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
             place = close.end() if close else len(page)
         elif not found[3].endswith("/"):
             at = element
-    add(page[place:])
+    add(_TAG_START.split(page[place:], maxsplit=1)[0])  # without an unfinished tag
     end_block()
     blocks = [(element, text) for element, text in blocks if not element.dropped]
     if has_article:
-        blocks = [(element, text) for element, text in blocks if element.in_article]
+        # A story beside a mere teaser is longer than it.
+        beside = sum(len(text) if element.in_main and not element.in_article else -len(text) if element.in_article else 0 for element, text in blocks)
+        blocks = [(element, text) for element, text in blocks if element.in_article or beside > 0 and element.in_main]
     around: list[list[_Element]] = []
     for element, text in blocks:
         line, mark = [], zlib.crc32(text.encode("utf-8", "replace"))
