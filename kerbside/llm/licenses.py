@@ -40,6 +40,8 @@ NOTICES = {
                      "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
                      "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2",
+                "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2"],
     "GPL-3.0": ["licensed under the GNU General Public License, version 3",
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
@@ -74,7 +76,7 @@ def _with_shingles(texts: DataFrame, text: str, length: int = SHINGLE) -> DataFr
     """Adds _shingles, the hashes of each run of ``length`` words; a word is a run of letters and digits."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     runs = F.expr(f"transform(sequence(1, greatest(1, size(_words) - {length - 1})), i -> xxhash64(slice(_words, i, {length})))")
-    return texts.withColumn("_words", words).where(F.size("_words") >= length).withColumn("_shingles", runs).drop("_words")
+    return texts.withColumn("_words", words).where(F.size("_words") >= length).withColumn("_shingles", runs)
 
 
 def _bands(start: str, stride: int) -> Column:
@@ -94,10 +96,12 @@ def _with_words(docs: DataFrame, known: list[tuple[str, int, str]]) -> DataFrame
 
 def _long_hits(docs: DataFrame, known: list[tuple[str, int, str]]) -> DataFrame:
     """(doc_id, _row, license, _start, containment) of notices of SHINGLE words or more, for each band that finds one."""
-    listed = _with_shingles(docs.sparkSession.createDataFrame(known, _KNOWN), "_text")
+    # Only a number tells one version of a licence from another, so a shingle that holds it must be there.
+    numbered = F.expr(f"filter(_shingles, (x, i) -> exists(slice(_words, i + 1, {SHINGLE}), w -> w RLIKE '^[0-9]+$'))")
+    listed = _with_shingles(docs.sparkSession.createDataFrame(known, _KNOWN), "_text").withColumn("_numbered", numbered)
     bands = [r[0] for r in listed.select(F.explode(_bands("s", 1)).alias("w")).select(F.explode("w.bands")).distinct().collect()]
-    table = F.broadcast(listed.select("license", "notice", F.col("_shingles").alias("_known"), F.explode(_bands("s", 1)).alias("w"))
-                              .select("license", "notice", "_known", F.explode("w.bands").alias("_band")).distinct())
+    table = F.broadcast(listed.select("license", "notice", F.col("_shingles").alias("_known"), "_numbered", F.explode(_bands("s", 1)).alias("w"))
+                              .select("license", "notice", "_known", "_numbered", F.explode("w.bands").alias("_band")).distinct())
     windows = _with_shingles(_with_words(docs, known), "_text").select(
         "doc_id", F.xxhash64("_text").alias("_row"), "_shingles", F.explode(_bands("_start", STRIDE)).alias("_window"))
     hits = (windows.select("doc_id", "_row", "_shingles", F.col("_window._start").alias("_start"),
@@ -105,7 +109,8 @@ def _long_hits(docs: DataFrame, known: list[tuple[str, int, str]]) -> DataFrame:
                    .join(table, "_band"))
     near = F.expr(f"slice(_shingles, greatest(1, _start - size(_known)), 2 * size(_known) + {WINDOW})")
     share = F.size(F.array_intersect(near, F.col("_known"))) / F.size(F.array_distinct("_known"))
-    return hits.select("doc_id", "_row", "license", "_start", share.alias("containment"))
+    versioned = (F.size("_numbered") == 0) | F.arrays_overlap(near, F.col("_numbered"))
+    return hits.where(versioned).select("doc_id", "_row", "license", "_start", share.alias("containment"))
 
 
 def _short_hits(docs: DataFrame, known: list[tuple[str, int, str]], length: int) -> DataFrame:
@@ -124,7 +129,7 @@ def find_licenses(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     """One row per document and licence whose notice it holds: id, license, containment and first_shingle.
 
     containment is the share of the notice's five-word shingles in the text around the
-    place found, at least 0.8; the best place counts, and first_shingle is the earliest
+    place found, at least 0.8, and a number in the notice must be there; the best place counts, and first_shingle is the earliest
     window, in words from 0, that found the notice. A notice of fewer than five words must stand
     in the text whole, and first_shingle is its first word. Documents without a notice, null and empty
     texts have no row. Rows repeated with the same id and text give one row per licence. A notice
