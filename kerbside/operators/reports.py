@@ -60,20 +60,20 @@ def count_fines_per_officer(fines: DataFrame, officers: DataFrame) -> DataFrame:
                     .select("officer_id", F.coalesce(F.col("fines"), F.lit(0)).cast("long").alias("fines")))
 
 
-def monthly_fine_summary(fines: DataFrame) -> DataFrame:
-    """For every month: unpaid fines issued in it and the amount paid in it."""
-    issued = (fines.where((F.col("already_paid") == "NO") & F.col("fine_date").isNotNull())
-                   .groupBy(month_start(F.col("fine_date")).alias("month"))
-                   .agg(F.count(F.lit(1)).alias("waiting_for_payment")))
-    any_issued = (fines.where(F.col("fine_date").isNotNull())
-                       .select(month_start(F.col("fine_date")).alias("month")).distinct())
-    paid = (fines.where((F.col("already_paid") == "YES") & F.col("payment_date").isNotNull())
-                 .groupBy(month_start(F.col("payment_date")).alias("month"))
-                 .agg(F.sum("surcharge_rate").alias("total_amount_paid")))
-    months = any_issued.unionByName(paid.select("month")).distinct()
-    return (months.join(issued, "month", "left").join(paid, "month", "left")
-                  .select("month", F.coalesce(F.col("waiting_for_payment"), F.lit(0)).cast("long")
-                          .alias("waiting_for_payment"), "total_amount_paid"))
+def monthly_fine_summary(fines: DataFrame, *by: str) -> DataFrame:
+    """For every month: unpaid fines issued in it and the amount paid in it; for each value of the columns ``by``, if any.
+
+    A month has a row if a fine was issued or paid in it. Each fine counts once for either month, in one pass.
+    """
+    issued = F.struct(month_start(F.col("fine_date")).alias("month"),
+                      (F.col("already_paid") == "NO").cast("long").alias("waiting"),
+                      F.lit(None).cast("double").alias("paid"))
+    paid = F.struct(F.when(F.col("already_paid") == "YES", month_start(F.col("payment_date"))).alias("month"),
+                    F.lit(0).cast("long").alias("waiting"), F.col("surcharge_rate").alias("paid"))
+    return (fines.select(*by, F.inline(F.array(issued, paid))).where(F.col("month").isNotNull())
+                 .groupBy(*by, "month")
+                 .agg(F.coalesce(F.sum("waiting"), F.lit(0)).cast("long").alias("waiting_for_payment"),
+                      F.sum("paid").alias("total_amount_paid")))
 
 
 def fines_per_zone_month(register: Register) -> DataFrame:
