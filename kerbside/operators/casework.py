@@ -113,3 +113,32 @@ def with_repairs(rows: DataFrame, column: str, repairs: DataFrame) -> DataFrame:
     """The rows with each repaired street text replaced by the registered spelling."""
     fixed = repairs.where(F.col("street").isNotNull()).select(F.col("street_text").alias(column), F.col("street").alias("_fixed"))
     return rows.join(fixed, column, "left").withColumn(column, F.coalesce("_fixed", column)).select(*rows.columns)
+
+
+def fine_evidence_files(fines: DataFrame, checks: DataFrame, sessions: DataFrame, register: Register) -> DataFrame:
+    """One row per new fine with all that is on record for its plate on its UTC day, in any zone, before or after it.
+
+    ``fines`` has request_id, plate_number, street_name, zone_id and fine_date; ``sessions`` is the replayed history.
+    Records are listed once per plate and day, however many fines the plate got that day.
+    """
+    fines = fines.withColumn("day", event_day(F.col("fine_date")))
+    days = fines.select("plate_number", "day").distinct()
+    stored = register.ongoing_mobile_parking.select("plate_number", F.col("start_date").alias("start_ts"),
+                                                    F.col("end_date").alias("end_ts"), "zone_id")
+    parked = stored.unionByName(sessions.select(*stored.columns)).where(
+        event_day(F.col("start_ts")) <= event_day(F.col("end_ts")))
+    permits = register.parking_permits.join(days, "plate_number").where(F.col("day").between(F.col("start_date"), F.col("end_date")))
+    on_days = F.explode(F.sequence(event_day(F.col("start_ts")), event_day(F.col("end_ts"))))
+    kinds = [("checks", checks.withColumn("day", event_day(F.col("ts"))), F.struct("request_id", "ts", "officer_id", "street")),
+             ("permits", permits, F.struct("id", "permit_type", "zone_id", "start_date", "end_date")),
+             ("sessions", parked.withColumn("day", on_days), F.struct("start_ts", "end_ts", "zone_id")),
+             ("stored_fines", register.issued_fines.withColumn("day", event_day(F.col("fine_date"))), F.col("id")),
+             ("other_fines", fines, F.col("request_id"))]
+    files = fines
+    for name, rows, entry in kinds:
+        listed = (rows.select("plate_number", "day", entry.alias("_entry")).join(days, ["plate_number", "day"], "left_semi")
+                      .groupBy("plate_number", "day").agg(F.sort_array(F.collect_list("_entry")).alias(name)))
+        empty = F.array().cast(listed.schema[name].dataType)
+        files = files.join(listed, ["plate_number", "day"], "left").withColumn(name, F.coalesce(F.col(name), empty))
+    return files.withColumn("other_fines", F.array_remove("other_fines", F.col("request_id"))).select(
+        "request_id", "plate_number", "street_name", "zone_id", "fine_date", *[name for name, *_ in kinds])

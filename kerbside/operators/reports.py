@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.timecols import in_range, month_bounds, month_start, years_after
 from kerbside.operators.fines import overdue_fines, repeat_fines
+from kerbside.operators.ids import running_max_before
 from kerbside.operators.lookups import with_zone
 from kerbside.sources.register import Register
 
@@ -238,3 +239,15 @@ def price_deletions(register: Register) -> DataFrame:
     zones = prices.select("zone_id").union(register.street_names.select("zone_id")).where(F.col("zone_id").isNotNull()).distinct()
     outcome = F.when(F.col("_priced").isNull(), "unknown").when(F.col("_used"), "refused_in_use").otherwise("deleted")
     return zones.join(prices, "zone_id", "left").join(used, "zone_id", "left").select("zone_id", outcome.alias("outcome"))
+
+
+def late_requests(feed: DataFrame, limits: list[int]) -> DataFrame:
+    """How many requests of a feed a stream would lose at each lateness limit, in minutes; one row per limit.
+
+    A request's delay is how far its time lies behind the latest time of all requests that arrived before it.
+    """
+    arrived = running_max_before(feed.select("request_id", "ts"), "request_id", "ts", None, "_before")
+    delay = F.unix_seconds("_before") - F.unix_seconds("ts")
+    counts = arrived.agg(F.count(F.lit(1)).alias("requests"), *[F.count_if(delay > 60 * m).alias(f"_{m}") for m in limits])
+    rows = [F.struct(F.lit(m).alias("limit_minutes"), "requests", F.col(f"_{m}").alias("late_requests")) for m in limits]
+    return counts.select(F.inline(F.array(*rows)))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.timecols import plus_hours
+from kerbside.functions.timecols import as_timestamp, event_day, plus_hours
 from kerbside.operators.ids import dense_ids, max_value
 from kerbside.operators.lookups import with_zone_price
 from kerbside.policy import DEFAULT_POLICY, Policy
@@ -173,3 +173,38 @@ def continuous_parking_spans(history: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).alias("sessions"))
                  .where(F.col("sessions") >= 2)
                  .drop("_span"))
+
+
+def double_paid_parking(history: DataFrame, permits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Sessions partly or wholly covered by a permit or an earlier session of the same plate and zone, with the seconds covered.
+
+    An earlier session that covers any of a session covers it from its start on, so the latest end so far tells how long.
+    Only sessions begun within one session length before can reach a session: each is copied into its own bucket
+    of that length and the next, and the window runs within a bucket. Permits change at midnight only, so each
+    session is cut at midnight and a piece is covered as a whole or not at all.
+    """
+    bucket = F.floor(F.unix_seconds(F.col("start_ts")) / (policy.session_hours * 3600))
+    copies = (history.select("request_id", "plate_number", "zone_id", "start_ts", "end_ts", bucket.alias("_own"))
+                     .withColumn("_bucket", F.explode(F.array(F.col("_own"), F.col("_own") + 1))))
+    earlier = (Window.partitionBy("plate_number", "zone_id", "_bucket").orderBy("start_ts", "request_id")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    sessions = (copies.withColumn("_reach", F.greatest("start_ts", F.least("end_ts", F.coalesce(F.max("end_ts").over(earlier), "start_ts"))))
+                      .where(F.col("_bucket") == F.col("_own")).where(F.col("end_ts") > F.col("start_ts")))
+    last_second = F.col("end_ts") - F.expr("INTERVAL 1 SECOND")
+    pieces = (sessions.withColumn("_day", F.explode(F.sequence(event_day(F.col("start_ts")), event_day(last_second))))
+                      .withColumn("_from", F.greatest("start_ts", as_timestamp(F.col("_day"))))
+                      .withColumn("_to", F.least("end_ts", as_timestamp(F.date_add("_day", 1)))))
+    valid = permits.select(F.col("plate_number").alias("_plate"), F.col("zone_id").alias("_zone"), "start_date", "end_date")
+    held = pieces.join(valid, (F.col("plate_number") == F.col("_plate")) & (F.col("zone_id") == F.col("_zone"))
+                       & F.col("_day").between(F.col("start_date"), F.col("end_date")), "left")
+    session = ["request_id", "plate_number", "zone_id", "start_ts", "end_ts"]
+    by_piece = held.groupBy(*session, "_reach", "_from", "_to").agg((F.count("_plate") > 0).alias("_permit"))
+
+    def seconds(to: str) -> F.Column:
+        return F.greatest(F.unix_seconds(F.least("_to", to)) - F.unix_seconds("_from"), F.lit(0))
+
+    by_permit = F.when(F.col("_permit"), seconds("_to")).otherwise(0)
+    by_session = seconds("_reach")
+    return by_piece.groupBy(*session).agg(
+        F.sum(by_permit).alias("permit_seconds"), F.sum(by_session).alias("session_seconds"),
+        F.sum(F.greatest(by_permit, by_session)).alias("double_seconds")).where("double_seconds > 0")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import casework as ops
 from kerbside.operators.enforcement import authorization_verdict
+from kerbside.operators.fines import classify_issues
+from kerbside.operators.sessions import replay_sessions
 from kerbside.plans.common import Outputs, register, requests
 from kerbside.plans.enforcement import AUTHORIZATION_VERDICT_SQL
 from kerbside.sources.register import load_feed
@@ -29,6 +31,15 @@ def reconcile_unmatched_payments(spark: SparkSession, base: str) -> DataFrame:
     return ops.reconcile_payments(requests(spark, base, "fine_requests", "pay"), register(spark, base).issued_fines)
 
 
+def fine_evidence_files(spark: SparkSession, base: str) -> DataFrame:
+    """One file per newly issued fine with that day's records of the car, for answering objections."""
+    reg = register(spark, base)
+    issued = classify_issues(requests(spark, base, "fine_requests", "issue"), reg).where("accepted")
+    return ops.fine_evidence_files(issued.select("request_id", "plate_number", "street_name", "zone_id", F.col("ts").alias("fine_date")),
+                                   requests(spark, base, "patrol_checks"),
+                                   replay_sessions(requests(spark, base, "session_log"), reg), reg)
+
+
 def enforcement_outcomes_by_zone_day(spark: SparkSession, base: str) -> DataFrame:
     """What patrols found per zone and day, and how often a fine followed."""
     checks = requests(spark, base, "patrol_checks")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.operators import lookups
 from kerbside.operators import reports as ops
@@ -10,6 +13,10 @@ from kerbside.operators.fines import fines_between
 from kerbside.plans.common import (EXPORT_AS_OF, MONTH_AS_OF, PERMIT_DAY, REPORT_AS_OF, SUMMER_END, SUMMER_START,
                                    register, requests)
 
+FEEDS = ["session_log", "patrol_checks", "fine_requests", "registry_requests"]
+#: In minutes: from a minute to three days.
+LATENESS_LIMITS = [1, 10, 60, 360, 1440, 4320]
+
 
 def permits_per_zone(spark: SparkSession, base: str) -> DataFrame:
     """Permits issued per zone, expired ones included."""
@@ -26,6 +33,12 @@ def fine_receivables_by_day(spark: SparkSession, base: str) -> DataFrame:
     return ops.receivables_by_day(register(spark, base).issued_fines)
 
 
+def late_requests_by_limit(spark: SparkSession, base: str) -> DataFrame:
+    """How many requests of each feed a stream would lose at various lateness limits, for choosing the streams' limits."""
+    counts = [ops.late_requests(requests(spark, base, feed), LATENESS_LIMITS).select(F.lit(feed).alias("feed"), "*") for feed in FEEDS]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def unpaid_this_month(spark: SparkSession, base: str) -> DataFrame:
     """Unpaid fines issued in the reporting month."""
     return ops.unpaid_this_month(register(spark, base).issued_fines, MONTH_AS_OF)
@@ -276,3 +289,12 @@ SELECT d.day, count(*) FILTER (f.issued = d.day) AS issued, count(*) FILTER (f.s
        count(*) FILTER ((f.settled IS NULL OR f.settled > d.day) AND f.payment_deadline < d.day) AS overdue_fines
 FROM d JOIN f ON f.issued <= d.day GROUP BY d.day
 """
+
+LATE_REQUESTS_BY_LIMIT_SQL = f"""
+WITH r AS ({" UNION ALL ".join(f"SELECT DISTINCT '{feed}' AS feed, request_id, date_trunc('second', ts) AS ts FROM {feed}" for feed in FEEDS)}),
+d AS (SELECT feed, max(ts) OVER (PARTITION BY feed ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ts AS delay
+      FROM r),
+l AS (SELECT unnest({LATENESS_LIMITS}) AS limit_minutes)
+SELECT feed, limit_minutes, count(*) AS requests, count(*) FILTER (delay > to_minutes(limit_minutes)) AS late_requests
+FROM d, l GROUP BY 1, 2
+"""

@@ -8,6 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators import casework
+from kerbside.plans import casework as jobs
+from kerbside.plans.common import requests
+from kerbside.plans.fines import issue_fines
+from kerbside.plans.sessions import replay_sessions
 from kerbside.sources.register import load_register
 from tests.conftest import data_dir
 
@@ -41,3 +45,32 @@ def test_repaired_streets_need_no_second_repair(spark):
     assert fixed.columns == reg.issued_fines.columns
     assert repairs.where(F.col("street").isNotNull()).count() > 0
     assert casework.street_repairs(fixed, "street_name", reg.street_names).where(F.col("street").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_evidence_files_hold_all_records_of_the_day(spark, dataset):
+    base = data_dir(dataset)
+    reg = load_register(spark, base)
+    fines = {r.request_id: r for r in issue_fines(spark, base).where("accepted").collect()}
+    by_plate = defaultdict(lambda: defaultdict(list))
+    for name, table in (("checks", requests(spark, base, "patrol_checks")), ("permits", reg.parking_permits),
+                        ("stored", reg.ongoing_mobile_parking), ("replayed", replay_sessions(spark, base)), ("fines", reg.issued_fines)):
+        for r in table.collect():
+            by_plate[r.plate_number][name].append(r)
+    for r in fines.values():
+        by_plate[r.plate_number]["new"].append(r)
+
+    def on(day, start, end):
+        return start is not None and end is not None and start <= day <= end
+
+    files = jobs.fine_evidence_files(spark, base).collect()
+    assert sorted(f.request_id for f in files) == sorted(fines)
+    for f in files:
+        day, own = f.fine_date.date(), by_plate[f.plate_number]
+        parked = [(r.start_date, r.end_date, r.zone_id) for r in own["stored"]] + [(r.start_ts, r.end_ts, r.zone_id) for r in own["replayed"]]
+        assert f.fine_date == fines[f.request_id].fine_date
+        assert [tuple(c) for c in f.checks] == sorted((c.request_id, c.ts, c.officer_id, c.street) for c in own["checks"] if c.ts.date() == day)
+        assert [p.id for p in f.permits] == sorted(p.id for p in own["permits"] if on(day, p.start_date, p.end_date))
+        assert [tuple(s) for s in f.sessions] == sorted(s for s in parked if s[0] and s[1] and on(day, s[0].date(), s[1].date()))
+        assert f.stored_fines == sorted(r.id for r in own["fines"] if r.fine_date and r.fine_date.date() == day)
+        assert f.other_fines == sorted(r.request_id for r in own["new"] if r.fine_date.date() == day and r.request_id != f.request_id)
