@@ -64,7 +64,7 @@ def find_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 
 def plan_mix(spark: SparkSession, base: str) -> DataFrame:
     """For every document, its likeliest domain and how often it is taken to reach the mix."""
-    return mixing.mix(table(spark, base, "documents"), domain_labels(spark, base), MIX, SPARE)
+    return mixing.mix(table(spark, base, "documents"), domain_labels(spark, base), MIX, SPARE, growth=None)
 
 
 def plan_shards(spark: SparkSession, base: str) -> DataFrame:

@@ -29,7 +29,7 @@ FIT_STEPS = 80
 #: Steps of the rates, and the relative miss of every target at which they stop.
 STEPS = 25
 CLOSE = 0.002
-#: Documents are repeated until the mix has so many times the corpus's tokens at most.
+#: Unless a caller sets another limit or none, documents are repeated until the mix has so many times the corpus's tokens at most.
 GROWTH = 1.5
 #: A domain's share of the mix is logged if it misses its target by more than this part of it.
 MISSED = 0.02
@@ -123,10 +123,11 @@ def _memberships(texts: pa.Array, model: Domains) -> pa.Array:
 
 
 class Rates(NamedTuple):
-    """The steps that lead to the rates, and for each domain the least rate of the documents likeliest to be in it."""
+    """The steps that lead to the rates, each domain's least rate of the documents likeliest to be in it, and the shares reached."""
 
     steps: list[list[float]]
     least: list[float]
+    shares: dict[str, float] = {}
 
 
 def _rates(chances: np.ndarray, plan: Rates) -> np.ndarray:
@@ -153,14 +154,15 @@ def _text_rate(model: Domains, plan: Rates, text: str) -> Column:
     return F.arrow_udf(find, "double")(F.col(text))
 
 
-def goals(now: list[float], share: list[float], spare: list[bool]) -> list[float]:
+def goals(now: list[float], share: list[float], spare: list[bool], growth: float | None = GROWTH) -> list[float]:
     """The tokens to reach per domain: at the target shares if no domain but the spare ones loses any.
 
-    If that takes more than GROWTH times the corpus, domains with too many tokens keep what
-    they have, and the others divide the rest in proportion to their targets.
+    If that takes more than ``growth`` times the corpus, domains with too many tokens keep what
+    they have, and the others divide the rest in proportion to their targets. Without a limit every
+    target is met that the corpus has any tokens for.
     """
     total = max([n / s for n, s, free in zip(now, share, spare, strict=True) if not free and s > 0], default=sum(now)) or sum(now)
-    room, kept = min(total, GROWTH * sum(now)), [not free and not s for s, free in zip(share, spare, strict=True)]
+    room, kept = total if growth is None else min(total, growth * sum(now)), [not free and not s for s, free in zip(share, spare, strict=True)]
     while True:
         left = room - sum(n for n, k in zip(now, kept, strict=True) if k)
         weight = sum(s for s, k in zip(share, kept, strict=True) if not k)
@@ -171,7 +173,8 @@ def goals(now: list[float], share: list[float], spare: list[bool]) -> list[float
         kept = over
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS) -> Rates:
+def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS,
+              growth: float | None = GROWTH) -> Rates:
     """The rates for a table with the columns tokens and chances.
 
     Documents likeliest to be in a domain outside ``spare`` have a rate of 1 at least. Targets that
@@ -187,7 +190,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], st
 
     plan = Rates([], [0.0 if n in spare else 1.0 for n in names])
     now = reached = reach(plan)
-    goal = goals(now, share, [n in spare for n in names])
+    goal = goals(now, share, [n in spare for n in names], growth)
     for _ in range(steps):
         if all(abs(r - g) <= CLOSE * g or not n for r, g, n in zip(reached, goal, now, strict=True)):
             break
@@ -198,7 +201,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], st
     for name, wanted, tokens in zip(names, share, reached, strict=True):
         if sum(reached) and abs(tokens / sum(reached) - wanted) > MISSED * wanted:
             _log.warning("the mix misses a target: %s has a share of %.4f instead of %.4f", name, tokens / sum(reached), wanted)
-    return plan
+    return plan._replace(shares={n: tokens / (sum(reached) or 1) for n, tokens in zip(names, reached, strict=True)})
 
 
 def _copies(rate: Column, key: Column) -> Column:
@@ -208,11 +211,12 @@ def _copies(rate: Column, key: Column) -> Column:
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], spare: set[str] = frozenset(),
-        text: str = "text", id_col: str = "doc_id") -> DataFrame:
+        text: str = "text", id_col: str = "doc_id", growth: float | None = GROWTH) -> DataFrame:
     """One row per document: id, tokens (words), domain (the likeliest), chance, rate and copies to take.
 
     ``targets`` gives each domain's weight in the mix; ``labelled`` has an id and a domain. Every document
-    is taken once at least, unless its domain is in ``spare``; targets missed for that are logged.
+    is taken once at least, unless its domain is in ``spare``. ``growth`` limits the mix to so many times the
+    corpus's tokens, None does not; targets missed for either are logged.
     Null and empty texts have no tokens and keep a rate like any other. Repeated rows each get
     their row, other columns are ignored, and an empty table gives an empty result.
     """
@@ -221,18 +225,18 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], spare:
     members = stored(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("_key"), find(F.col(text)).alias("found"))
                          .select("doc_id", "_key", "found.*"), "domain-chances")
     names = F.array(*[F.lit(n) for n in model.names])
-    return (members.withColumn("rate", _rate(fit_rates(members, targets, set(spare)))).withColumn("chance", F.array_max("chances"))
+    return (members.withColumn("rate", _rate(fit_rates(members, targets, set(spare), growth=growth))).withColumn("chance", F.array_max("chances"))
                    .select("doc_id", "tokens", F.element_at(names, F.array_position("chances", F.col("chance")).cast("int")).alias("domain"),
                            "chance", "rate", _copies(F.col("rate"), F.col("_key")).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], spare: set[str] = frozenset(),
-                    text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """The documents with their columns, each as often as its rate says."""
+                    text: str = "text", id_col: str = "doc_id", growth: float | None = GROWTH) -> DataFrame:
+    """The documents with their columns, each as often as its rate says; nulls, empty texts and repeated rows as in ``mix``."""
     model = learn_domains(docs, labelled, list(targets), text, id_col)
     find = F.arrow_udf(lambda texts: _memberships(texts, model), "tokens long, chances array<double>")
     members = stored(docs.select(find(F.col(text)).alias("found")).select("found.*"), "domain-chances")
-    rate = _text_rate(model, fit_rates(members, targets, set(spare)), text)
+    rate = _text_rate(model, fit_rates(members, targets, set(spare), growth=growth), text)
     copies = _copies(F.col("_rate"), F.xxhash64(*[F.col("_row")[c] for c in (id_col, text)]))
     return (docs.select(F.struct(*docs.columns).alias("_row"), rate.alias("_rate")).withColumn("_copies", copies).where("_copies > 0")
                 .select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select("_row.*"))

@@ -269,6 +269,10 @@ def test_mix_keeps_documents_of_domains_that_are_not_spare(spark, caplog):
     assert "misses a target: y" in caplog.text
     assert mixing.goals([40, 40, 20], [0.1, 0.1, 0.8], [True, False, False]) == pytest.approx([110 / 9, 40, 880 / 9])
     assert mixing.goals([40, 40, 20], [0.2, 0.3, 0.5], [True, False, False]) == pytest.approx([80 / 3, 40, 200 / 3])
+    assert mixing.goals([40, 40, 20], [0.1, 0.1, 0.8], [True, False, False], None) == pytest.approx([40, 40, 320])
+    free = mixing.mix(corpus, labels, {"x": 0.1, "y": 0.1, "z": 0.8}, {"x"}, growth=None).toPandas()
+    reached = (free["tokens"] * free["rate"]).groupby(free["domain"]).sum()
+    assert (reached / reached.sum() - np.array([0.1, 0.1, 0.8])).abs().max() < 0.03  # beyond the usual limit
 
 
 def page(body: str, url: str, i: int) -> tuple:
