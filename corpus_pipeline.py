@@ -30,7 +30,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def mix_domains(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the mix needs them: some twice, and few of low quality."""
-    return mixing.mixed_documents(docs, jobs.domain_labels(spark, base), jobs.MIX, jobs.SPARE)
+    return mixing.mixed_documents(docs, jobs.domain_labels(spark, base), jobs.MIX, jobs.SPARE, growth=None)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
