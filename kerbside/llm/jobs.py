@@ -18,6 +18,7 @@ from kerbside.llm import (
     similarity,
     toxicity,
 )
+from kerbside.session import bound_text_batches
 
 SHARDS = 8
 #: The mix that a model is trained on: four languages, and a little of the low-quality text.
@@ -27,6 +28,7 @@ SPARE = frozenset({"low_quality"})
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    bound_text_batches(spark)
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
