@@ -265,18 +265,18 @@ def one_of_each(docs: DataFrame, text: str = "text", id_col: str = "doc_id") ->
 
 def _compared(places: DataFrame, entries: DataFrame, sets: DataFrame, slots: int, similarity: float) -> DataFrame:
     """(set_key, root, links) from each bucket; large buckets are compared in pairs of blocks."""
-    of_entry = places.groupBy("set_key").agg(F.collect_list(F.struct("path", "bucket")).alias("_at")).select(
-        "set_key", F.col("_at.path").alias("paths"), F.col("_at.bucket").alias("buckets"))
-    # Only the n-grams of entries with a possible partner are shuffled.
-    wanted = stored(of_entry.select("set_key").join(entries.select("set_key", "place", "copies"), "set_key"), "similarity-wanted")
-    grams = possible(sets.select("set_key", "place", "grams"), F.col("set_key"), wanted.select("set_key"))
-    members = of_entry.join(grams.join(wanted, ["set_key", "place"]), "set_key")
+    # All else about an entry is gathered first, so that its n-grams are shuffled only twice: to the entry and to its buckets.
+    # Only those of entries with a possible partner are, and of equal sets only one.
+    of_entry = places.groupBy("set_key").agg(F.collect_list(F.struct("path", "bucket", "size")).alias("at"))
+    wanted = stored(of_entry.join(entries.select("set_key", "place", "copies"), "set_key"), "similarity-wanted")
+    grams = possible(sets.select("place", "grams"), F.xxhash64("place"), wanted.select(F.xxhash64("place").alias("key")))
+    members = grams.join(wanted, "place").select("set_key", "grams", "copies", F.col("at.path").alias("paths"),
+                                                 F.col("at.bucket").alias("buckets"), F.inline("at"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks).cast("int")
     pairs = F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, block) AS low, greatest(b, block) AS high))")
-    spread = (places.withColumn("blocks", blocks).withColumn("block", block)
-                    .select("set_key", "bucket", "path", "block", F.explode(pairs).alias("pair"))
-                    .withColumn("group", F.xxhash64("bucket", "pair")))
-    return (members.join(spread, "set_key").drop("place").repartition("group").sortWithinPartitions("group")
-                   .mapInArrow(lambda batches: _compare_sorted(batches, slots, similarity),
-                               "set_key long, root long, links long"))
+    spread = (members.withColumn("blocks", blocks).withColumn("block", block)
+                     .select("set_key", "grams", "copies", "paths", "buckets", "bucket", "path", "block", F.explode(pairs).alias("pair"))
+                     .withColumn("group", F.xxhash64("bucket", "pair")))
+    return (spread.repartition("group").sortWithinPartitions("group")
+                  .mapInArrow(lambda batches: _compare_sorted(batches, slots, similarity), "set_key long, root long, links long"))

@@ -1,13 +1,15 @@
-"""What corpus jobs keep small."""
+"""What corpus jobs keep small: the batches that Python functions get, and the n-grams that are shuffled."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kerbside.llm import jobs
+from kerbside.llm import jobs, similarity
+from kerbside.llm.storage import stored
 
 
 def test_long_texts_come_in_small_batches(spark):
@@ -16,3 +18,18 @@ def test_long_texts_come_in_small_batches(spark):
     size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts)), "long")
     texts = jobs.table(spark, base, "documents")
     assert texts.select(size("text").alias("size")).agg(F.max("size")).first()[0] < 6 << 20
+
+
+def test_ngrams_are_shuffled_twice_at_most(spark):
+    tokens = [F.lit(1).cast("long").alias(f"t{i}") for i in range(similarity.TOKENS)]
+    sets = stored(spark.range(100).select(F.col("id").alias("set_key"), F.col("id").alias("place"), F.lit(b"1234").alias("grams")), "test-sets")
+    entries = sets.select("set_key", "place", F.lit(1).cast("long").alias("copies"), *tokens)
+    places = sets.select("set_key", F.lit(7).cast("long").alias("bucket"), F.lit(0).alias("path"), F.lit(100).cast("long").alias("size"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(
+            similarity._compared(places, entries, sets, 4, 0.8)._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bgrams#", plan)) == 2
