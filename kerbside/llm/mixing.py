@@ -4,7 +4,9 @@ A softmax classifier, fitted on a labelled table, gives each document a chance
 for every domain. Documents then get nonnegative rates, such that the expected
 tokens of each domain, over all documents, match the targets. The rates are the
 least-squares solution found by projected gradient steps; each step is one aggregate
-over the documents' chances, and only a domain's totals reach the driver.
+over the documents' chances, and only totals of domains and of pairs of them reach the driver.
+Where small steps stall, since a target is hard or impossible to reach, one long step
+follows that is solved for, so the passes over the documents stay few for any corpus.
 Only domains named as spare may lose documents; all others are taken once at least,
 and a target that cannot be met that way is logged.
 """
@@ -29,6 +31,8 @@ FIT_STEPS = 80
 #: Steps of the rates, and the relative miss of every target at which they stop.
 STEPS = 25
 CLOSE = 0.002
+#: Once a step no longer halves the misses, a last one goes about as far as all small ones would.
+LONG_STEP = STEPS
 #: Unless a caller sets another limit or none, documents are repeated until the mix has so many times the corpus's tokens at most.
 GROWTH = 1.5
 #: A domain's share of the mix is logged if it misses its target by more than this part of it.
@@ -173,6 +177,45 @@ def goals(now: list[float], share: list[float], spare: list[bool], growth: float
         kept = over
 
 
+def _reach(members: DataFrame, plan: Rates) -> tuple[list[float], np.ndarray]:
+    """Each domain's expected tokens, and how many more it would get for a small push of each domain."""
+    domains = range(len(plan.least))
+    tokens, rate, chances = F.col("tokens"), F.col("_rate"), F.col("chances")
+    likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
+    moves = rate > F.element_at(F.array(*[F.lit(x) for x in plan.least]), likeliest)
+    mass = [F.sum(tokens * rate * chances[k]) for k in domains]
+    pairs = [F.sum(F.when(moves, tokens * chances[j] * chances[k])) for j in domains for k in range(j + 1)]
+    found = [x or 0.0 for x in members.withColumn("_rate", _rate(plan)).agg(*mass, *pairs).first()]
+    gain = np.zeros((len(domains), len(domains)))
+    gain[np.tril_indices(len(domains))] = found[len(domains):]
+    return found[:len(domains)], np.maximum(gain, gain.T)
+
+
+def _misses(reached: list[float], goal: list[float], now: list[float]) -> np.ndarray:
+    """What each domain lacks, in parts of its tokens in the corpus; 0 for domains without any."""
+    return np.array([(g - r) / n if n > 0 else 0.0 for r, g, n in zip(reached, goal, now, strict=True)])
+
+
+def _long_step(members: DataFrame, plan: Rates, reached: list[float], gain: np.ndarray, goal: list[float], now: list[float],
+               steps: int) -> tuple[Rates, list[float]]:
+    """The plan with one more step, and the tokens reached.
+
+    The push is ``LONG_STEP`` times the misses that are left after it. Newton's method finds it in a few
+    passes, for the tokens change linearly with the push until a document meets its least rate.
+    """
+    push, rest = np.zeros(len(now)), _misses(reached, goal, now)
+    size = np.array([n or 1.0 for n in now])
+    longer = plan
+    for _ in range(steps):
+        push = push + np.linalg.solve(gain / size[:, None] + np.eye(len(now)) / LONG_STEP, rest)
+        longer = plan._replace(steps=[*plan.steps, push.tolist()])
+        reached, gain = _reach(members, longer)
+        rest = _misses(reached, goal, now) - push / LONG_STEP
+        if (np.abs(rest) * now <= CLOSE / 10 * np.array(goal)).all():
+            break
+    return longer, reached
+
+
 def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], steps: int = STEPS,
               growth: float | None = GROWTH) -> Rates:
     """The rates for a table with the columns tokens and chances.
@@ -184,18 +227,19 @@ def fit_rates(members: DataFrame, targets: dict[str, float], spare: set[str], st
     names = sorted(targets)
     share = [targets[n] / sum(targets.values()) for n in names]
 
-    def reach(plan: Rates) -> list[float]:
-        mass = [F.sum(F.col("tokens") * F.col("_rate") * F.col("chances")[k]) for k in range(len(names))]
-        return [x or 0.0 for x in members.withColumn("_rate", _rate(plan)).agg(*mass).first()]
-
     plan = Rates([], [0.0 if n in spare else 1.0 for n in names])
-    now = reached = reach(plan)
-    goal = goals(now, share, [n in spare for n in names], growth)
+    now, gain = _reach(members, plan)
+    reached, goal, last = now, goals(now, share, [n in spare for n in names], growth), np.inf
     for _ in range(steps):
         if all(abs(r - g) <= CLOSE * g or not n for r, g, n in zip(reached, goal, now, strict=True)):
             break
-        plan.steps.append([(g - r) / n if n > 0 else 0.0 for r, g, n in zip(reached, goal, now, strict=True)])
-        before, reached = reached, reach(plan)
+        push = _misses(reached, goal, now)
+        if np.abs(push).max() > last / 2:
+            plan, reached = _long_step(members, plan, reached, gain, goal, now, steps)
+            break
+        last = np.abs(push).max()
+        plan.steps.append(push.tolist())
+        before, (reached, gain) = reached, _reach(members, plan)
         if all(abs(r - b) <= CLOSE / 10 * g for r, b, g in zip(reached, before, goal, strict=True)):
             break
     for name, wanted, tokens in zip(names, share, reached, strict=True):

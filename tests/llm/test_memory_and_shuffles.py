@@ -1,14 +1,16 @@
-"""What corpus jobs keep small: the batches that Python functions get, and the n-grams that are shuffled."""
+"""What corpus jobs keep small: batches for Python functions, shuffled n-grams, and passes over the documents."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm import jobs, similarity
+from kerbside.llm import jobs, mixing, similarity
 from kerbside.llm.storage import stored
 
 
@@ -33,3 +35,28 @@ def test_ngrams_are_shuffled_twice_at_most(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bgrams#", plan)) == 2
+
+
+def test_unreachable_mix_takes_few_passes(spark, monkeypatch):
+    pick = np.random.default_rng(7)
+    chances = pick.dirichlet([0.2, 0.2, 0.2], 600)
+    tokens = pick.integers(0, 200, 600)
+    members = spark.createDataFrame([(int(t), c.tolist()) for t, c in zip(tokens, chances, strict=True)], "tokens long, chances array<double>")
+    passes, rate = [], mixing._rate
+    monkeypatch.setattr(mixing, "_rate", lambda plan: passes.append(plan) or rate(plan))
+    # No document of y or z may be left out, and they hold more of x than the mix wants.
+    found = mixing.fit_rates(members, {"x": 0.02, "y": 0.49, "z": 0.49}, {"x"}, growth=None)
+    assert len(passes) <= 10
+
+    # As near to the targets as 25 small steps come.
+    now = tokens @ chances
+    goal = np.array(mixing.goals(now.tolist(), [0.02, 0.49, 0.49], [True, False, False], None))
+    least = np.array([0.0, 1.0, 1.0])[chances.argmax(axis=1)]
+    rates = np.ones(600)
+    for _ in range(25):
+        rates = np.maximum(least, rates + chances @ ((goal - (tokens * rates) @ chances) / now))
+    plain = (tokens * rates) @ chances
+    wanted = np.array([0.02, 0.49, 0.49])
+    assert np.abs(np.array(list(found.shares.values())) - wanted).sum() <= np.abs(plain / plain.sum() - wanted).sum() + 1e-3
+    reached = (tokens * mixing._rates(chances, found)) @ chances
+    assert list(found.shares.values()) == pytest.approx(reached / reached.sum())
