fine_candidates: carry the checks through the lookups instead of joining flags back

Symptom: fine_candidates wrote and read about seven times its input in shuffles.
Evidence: the patrol checks were read and made distinct three times, then shuffled again by request id and by plate and day, only to bring permit and session flags back to them.
Fix: valid_holding_flags can return every request with its columns and flags, dealt out by plate and day; checks covered by a permit drop out first, and stored fines and fine requests are one join on the same key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 749 s, shuffle 7.36 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.26 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3970 -> 3010 s, shuffle 44.91 -> 34.68 GB, spill 0.00 -> 0.00 GB, read 9.97 -> 7.55 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 956 -> 687 s, shuffle 7.24 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.25 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -70,31 +70,45 @@ def _zoned_checks(checks: DataFrame, register: Register) -> DataFrame:
     return with_zone(checks, register)
 
 
-def valid_holding_flags(requests: DataFrame, holdings: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Per request_id: has_permit and has_session valid at the request's time.
+def _with_session(requests: DataFrame, holdings: DataFrame, ts_col: str) -> DataFrame:
+    """The requests with their UTC ``day`` and ``has_session``: whether a session of the same car and zone covers them.
 
-    A car has one permit at most, so permits are joined. Sessions can be many: with the requests of the same car, zone and
-    day in order of time, a request is covered if the latest end of all sessions begun so far is not over yet.
-    The work is linear however many sessions and requests a car has, and spread by day.
+    With the requests of the same car, zone and day in order of time, a request is covered if the latest end of all
+    sessions begun so far is not over yet. The work is linear however many sessions and requests a car has, and spread
+    by day. The result stays dealt out by plate and day, so a join on these needs no further shuffle.
     """
-    req = requests.select("request_id", "plate_number", "zone_id", F.col(ts_col).alias("_t")) \
-        .where(F.col("plate_number").isNotNull() & F.col("zone_id").isNotNull())
-    p = holdings.where("kind = 'permit'").select(F.col("plate_number").alias("_p"), F.col("zone_id").alias("_z"), "kind",
-                                                 "start_date", "end_date")
-    cond = (req["plate_number"] == p["_p"]) & (req["zone_id"] == p["_z"]) & _valid_at(req["_t"])
-    permitted = req.join(p, cond, "left_semi").select("request_id", F.lit(True).alias("permit"), F.lit(False).alias("session"))
-
     days = F.explode(F.sequence(event_day(F.col("start_date")), event_day(F.col("end_date"))))
     sessions = holdings.where("kind = 'session' AND start_date <= end_date").select(
-        "plate_number", "zone_id", days.alias("day"), F.col("start_date").alias("at"), F.col("end_date").alias("until"),
-        F.lit(None).cast(req.schema["request_id"].dataType).alias("request_id"))
-    asked = req.where(F.col("_t").isNotNull()).select("plate_number", "zone_id", event_day(F.col("_t")).alias("day"), F.col("_t").alias("at"),
-                                                     F.lit(None).cast("timestamp").alias("until"), "request_id")
-    so_far = (Window.partitionBy("plate_number", "zone_id", "day").orderBy("at", F.col("request_id").isNotNull())
+        "plate_number", "zone_id", days.alias("day"), F.col("start_date").alias(ts_col), F.col("end_date").alias("_until"))
+    so_far = (Window.partitionBy("plate_number", "day", "zone_id").orderBy(ts_col, F.col("_until").desc_nulls_last())
                     .rowsBetween(Window.unboundedPreceding, 0))
-    parked = (sessions.union(asked).withColumn("_until", F.max("until").over(so_far))
-                      .where("request_id IS NOT NULL AND _until >= at").select("request_id", F.lit(False), F.lit(True)))
-    return permitted.union(parked).groupBy("request_id").agg(F.max("permit").alias("has_permit"), F.max("session").alias("has_session"))
+    return (requests.withColumn("day", event_day(F.col(ts_col))).unionByName(sessions, allowMissingColumns=True)
+                    .repartition("plate_number", "day").withColumn("_last_end", F.max("_until").over(so_far))
+                    .where("_until IS NULL")
+                    .withColumn("has_session", F.coalesce(F.col("_last_end") >= F.col(ts_col), F.lit(False)))
+                    .drop("_until", "_last_end"))
+
+
+def valid_holding_flags(requests: DataFrame, holdings: DataFrame, ts_col: str = "ts", every: bool = False) -> DataFrame:
+    """Per request_id: has_permit and has_session valid at the request's time.
+
+    Requests without either are left out, unless ``every`` is set: then each request with a plate and a zone comes back
+    with all its columns, its UTC ``day`` and the flags, so that nothing has to be joined back to it. Sessions are then
+    looked up only for the requests that no permit covers.
+    """
+    req = requests.where(F.col("plate_number").isNotNull() & F.col("zone_id").isNotNull())
+    if not every:
+        req = req.select("request_id", "plate_number", "zone_id", ts_col)
+    p = holdings.where("kind = 'permit'").select(F.col("plate_number").alias("_p"), F.col("zone_id").alias("_z"), "kind",
+                                                 "start_date", "end_date")
+    cond = (req["plate_number"] == p["_p"]) & (req["zone_id"] == p["_z"]) & _valid_at(req[ts_col])
+    permitted = req.join(p, cond, "left_semi")
+    if every:
+        held = permitted.withColumns({"day": event_day(F.col(ts_col)), "has_session": F.lit(False), "has_permit": F.lit(True)})
+        return held.unionByName(_with_session(req.join(p, cond, "left_anti"), holdings, ts_col).withColumn("has_permit", F.lit(False)))
+    parked = _with_session(req, holdings, ts_col).where("has_session").select("request_id", F.lit(False), F.lit(True))
+    return (permitted.select("request_id", F.lit(True).alias("permit"), F.lit(False).alias("session")).union(parked)
+                     .groupBy("request_id").agg(F.max("permit").alias("has_permit"), F.max("session").alias("has_session")))
 
 
 def authorization_verdict(checks: DataFrame, register: Register, log: DataFrame | None,
@@ -117,21 +131,19 @@ def fine_candidates(checks: DataFrame, register: Register, log: DataFrame | None
 
     A stored fine of the plate that day, or an issue request of the plate that
     day at or before the check, rules the check out. Both are reduced to one
-    row per (plate, day) before the join.
+    row per (plate, day) before the join: the instant from which the plate
+    counts as fined, which for a stored fine is the start of the day.
     """
     zoned = _zoned_checks(checks.select("request_id", "ts", "officer_id", "plate_number", "street"), register)
-    flags = valid_holding_flags(zoned, holdings_with_history(register, log, policy))
-    open_checks = (zoned.where(F.col("zone_id").isNotNull() & F.col("plate_number").isNotNull())
-                        .join(flags, "request_id", "left_anti")
-                        .withColumn("_day", event_day(F.col("ts"))))
-    fined_days = (register.issued_fines.where(F.col("fine_date").isNotNull())
-                  .select("plate_number", event_day(F.col("fine_date")).alias("_day")).distinct())
-    first_issue = (issues.where(F.col("plate_number").isNotNull())
-                   .groupBy("plate_number", event_day(F.col("ts")).alias("_day"))
-                   .agg(F.min("ts").alias("_first_issue")))
-    out = (open_checks.join(fined_days, ["plate_number", "_day"], "left_anti")
-                      .join(first_issue, ["plate_number", "_day"], "left")
-                      .where(F.col("_first_issue").isNull() | (F.col("_first_issue") > F.col("ts"))))
+    judged = valid_holding_flags(zoned, holdings_with_history(register, log, policy), every=True)
+    open_checks = judged.where(~F.col("has_permit") & ~F.col("has_session"))
+    stored = register.issued_fines.select("plate_number", event_day(F.col("fine_date")).alias("day"))
+    requested = issues.select("plate_number", event_day(F.col("ts")).alias("day"), F.col("ts").alias("_fined_from"))
+    first_fine = (stored.withColumn("_fined_from", as_timestamp(F.col("day"))).unionByName(requested)
+                        .where(F.col("plate_number").isNotNull() & F.col("day").isNotNull())
+                        .groupBy("plate_number", "day").agg(F.min("_fined_from").alias("_fined_from")))
+    fined = [open_checks[c] == first_fine[c] for c in ("plate_number", "day")] + [F.col("_fined_from") <= F.col("ts")]
+    out = open_checks.join(first_fine, fined, "left_anti")
     return out.select("request_id", "officer_id", "plate_number", "street", "zone_id")
 
 

@@ -63,6 +63,11 @@ def test_reference_tables_are_broadcast(spark):
     assert "BroadcastHashJoin" in text
 
 
+def test_checks_are_read_once_to_find_fine_candidates(spark):
+    text = plan_text(enforcement.fine_candidates(spark, data_dir("sf0.001")))
+    assert sum("patrol_checks" in line for line in text.splitlines() if line.startswith("Location")) == 1
+
+
 def test_fines_of_a_season_read_only_their_months(spark, tmp_path):
     start, end = dt.date(2023, 6, 1), dt.date(2023, 9, 1)
     reg = register(spark, data_dir("sf0.001"))

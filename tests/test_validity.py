@@ -30,6 +30,27 @@ def test_one_car_with_thousands_of_sessions_and_checks(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_every_request_comes_back_once_with_its_columns(spark):
+    hour = dt.timedelta(hours=1)
+    holdings = spark.createDataFrame(
+        [("AAA-111", 1, "permit", "business", START, START + 24 * hour), ("AAA-111", 1, "permit", "business", START, START + 48 * hour),
+         ("BBB-222", 1, "session", None, START + 3 * hour, START + 5 * hour), ("BBB-222", 1, "session", None, START, START + 4 * hour),
+         ("CCC-333", 2, "session", None, START, None), (None, None, "session", None, START, START + hour)],
+        "plate_number string, zone_id long, kind string, status string, start_date timestamp, end_date timestamp")
+    checks = [(1, "AAA-111", 1, START, "a"), (2, "AAA-111", 2, START, "b"), (3, "BBB-222", 1, START + 5 * hour, None),
+              (4, "BBB-222", 1, START + 6 * hour, "d"), (5, "CCC-333", 2, START, "e"), (6, None, 1, START, "f"),
+              (7, "BBB-222", None, START, "g"), (8, "BBB-222", 1, None, "h"), (9, "BBB-222", 1, START, "i"), (9, "BBB-222", 1, START, "i")]
+    requests = spark.createDataFrame(checks, "request_id long, plate_number string, zone_id long, ts timestamp, street string")
+    flags = {1: (True, False), 3: (False, True), 9: (False, True)}
+    expected = sorted((i, street, *flags.get(i, (False, False))) for i, plate, zone, _, street in checks if plate and zone)
+    columns = ["request_id", "street", "has_permit", "has_session"]
+    found = valid_holding_flags(requests, holdings, every=True)
+    assert sorted(map(tuple, found.select(*columns).collect()), key=repr) == sorted(expected, key=repr)
+    assert {tuple(r) for r in valid_holding_flags(requests, holdings).collect()} == {(i, *f) for i, f in flags.items()}
+    none = valid_holding_flags(requests, holdings.limit(0), every=True).where("has_permit OR has_session")
+    assert none.count() == 0 and valid_holding_flags(requests.limit(0), holdings, every=True).count() == 0
+
+
 def fines(spark, rows):
     blank = dict.fromkeys(REGISTER_SCHEMAS["issued_fines"].fieldNames())
     return spark.createDataFrame([{**blank, "already_paid": "NO", **r} for r in rows], REGISTER_SCHEMAS["issued_fines"])
