@@ -42,9 +42,9 @@ def fine_evidence_files(spark: SparkSession, base: str) -> DataFrame:
 
 def enforcement_outcomes_by_zone_day(spark: SparkSession, base: str) -> DataFrame:
     """What patrols found per zone and day, and how often a fine followed."""
-    checks = requests(spark, base, "patrol_checks")
-    verdicts = authorization_verdict(checks, register(spark, base), requests(spark, base, "session_log"))
-    return ops.outcomes_by_zone_day(checks, verdicts, requests(spark, base, "fine_requests", "issue"))
+    verdicts = authorization_verdict(requests(spark, base, "patrol_checks"), register(spark, base), requests(spark, base, "session_log"),
+                                     columns=("ts", "plate_number", "street"))
+    return ops.outcomes_by_zone_day(verdicts, requests(spark, base, "fine_requests", "issue"))
 
 
 def repair_street_names(spark: SparkSession, base: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators import casework
+from kerbside.operators.enforcement import authorization_verdict
 from kerbside.plans import casework as jobs
 from kerbside.plans.common import requests
 from kerbside.plans.fines import issue_fines
 from kerbside.plans.sessions import replay_sessions
-from kerbside.sources.register import load_register
+from kerbside.sources.register import distinct_requests, load_register
+from kerbside.sources.schemas import FEED_SCHEMAS
 from tests.conftest import data_dir
 
 
@@ -74,3 +77,24 @@ def test_evidence_files_hold_all_records_of_the_day(spark, dataset):
         assert [tuple(s) for s in f.sessions] == sorted(s for s in parked if s[0] and s[1] and on(day, s[0].date(), s[1].date()))
         assert f.stored_fines == sorted(r.id for r in own["fines"] if r.fine_date and r.fine_date.date() == day)
         assert f.other_fines == sorted(r.request_id for r in own["new"] if r.fine_date.date() == day and r.request_id != f.request_id)
+
+
+def test_outcomes_of_checks_with_missing_values_and_repeated_deliveries(spark):
+    """The rows are made up for the test."""
+    reg = load_register(spark, data_dir("sf0.001"))
+    streets = spark.createDataFrame([(1, "Low Road", 1), (2, None, 1), (3, "High Road", 2)], reg.street_names.schema)
+    permits = spark.createDataFrame([(1, "AAA-111", "business", 1, dt.date(2024, 1, 1), dt.date(2024, 1, 5))], reg.parking_permits.schema)
+    reg = reg.replace(street_names=streets, parking_permits=permits, ongoing_mobile_parking=reg.ongoing_mobile_parking.limit(0))
+    noon = dt.datetime(2024, 1, 5, 12)
+    checks = [(1, noon, 7, "AAA-111", "Low Road"), (1, noon, 7, "AAA-111", "Low Road"), (2, noon, 7, "AAA-111", "High Road"),
+              (3, noon, 7, "BBB-222", "Low Road"), (4, noon, 7, None, "Low Road"), (5, noon, 7, "BBB-222", None), (6, noon, 7, "BBB-222", "No Road")]
+    issues = [(1, noon, "issue", 7, "AAA-111", "Low Road", None), (2, noon - dt.timedelta(hours=1), "issue", 7, "BBB-222", "Low Road", None),
+              (3, noon, "issue", 7, None, "Low Road", None), (4, noon, "issue", 7, "AAA-111", "High Road", None)]
+    feeds = [distinct_requests(spark.createDataFrame(rows, FEED_SCHEMAS[name])) for name, rows in
+             (("patrol_checks", checks), ("session_log", []), ("fine_requests", issues))]
+    verdicts = authorization_verdict(feeds[0], reg, feeds[1], columns=("ts", "plate_number", "street"))
+    assert {(r["request_id"], r["verdict"]) for r in verdicts.collect()} == {
+        (1, "permit"), (2, "none"), (3, "none"), (4, "unknown_street"), (5, "unknown_street"), (6, "unknown_street")}
+    found = {tuple(r) for r in casework.outcomes_by_zone_day(verdicts, feeds[2]).collect()}
+    assert found == {(1, noon.date(), 2, 1, 0, 1), (2, noon.date(), 1, 1, 1, 0)}
+    assert casework.outcomes_by_zone_day(verdicts.limit(0), feeds[2]).count() == 0

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators.fines import fines_between
-from kerbside.plans import analysis, enforcement, fines, quality, reports, sessions
+from kerbside.plans import analysis, casework, enforcement, fines, quality, reports, sessions
 from kerbside.plans.common import register
 from kerbside.sources.register import read_written_register, write_register
 from tests.conftest import data_dir, rows_of_spark
@@ -68,6 +68,12 @@ def test_checks_are_read_once_to_find_fine_candidates(spark):
     assert sum("patrol_checks" in line for line in text.splitlines() if line.startswith("Location")) == 1
 
 
+def test_verdicts_are_not_joined_back_to_their_checks(spark):
+    text = plan_text(casework.enforcement_outcomes_by_zone_day(spark, data_dir("sf0.001")))
+    keys = [line for line in text.splitlines() if line.startswith("Left keys")]
+    assert keys and not any("request_id" in line for line in keys)
+
+
 def test_fines_of_a_season_read_only_their_months(spark, tmp_path):
     start, end = dt.date(2023, 6, 1), dt.date(2023, 9, 1)
     reg = register(spark, data_dir("sf0.001"))
