@@ -14,6 +14,7 @@ from kerbside.operators.fines import fines_between
 from kerbside.plans import analysis, casework, enforcement, fines, quality, reports, sessions
 from kerbside.plans.common import register
 from kerbside.sources.register import read_written_register, write_register
+from kerbside.streaming.jobs import split_by_permit
 from tests.conftest import data_dir, rows_of_spark
 
 READ_ONLY = [
@@ -74,6 +75,20 @@ def test_verdicts_are_not_joined_back_to_their_checks(spark):
     assert keys and not any("request_id" in line for line in keys)
 
 
+def test_checks_are_read_once_for_each_part_of_the_split_by_permit(spark, tmp_path):
+    """The rows are made up for the test."""
+    noon = dt.datetime(2024, 1, 5, 12)
+    reg = register(spark, data_dir("sf0.001"))
+    permits = [(1, "AAA-111", "business", 1, dt.date(2024, 1, 1), noon.date()), (2, "BBB-222", "business", 1, noon.date(), None)]
+    reg = reg.replace(parking_permits=spark.createDataFrame(permits, reg.parking_permits.schema))
+    rows = [(1, noon, "AAA-111", 1), (2, noon, "AAA-111", 2), (3, noon, "BBB-222", 1), (4, None, "AAA-111", 1),
+            (5, noon + dt.timedelta(days=1), "AAA-111", 1)]
+    spark.createDataFrame(rows, "request_id long, ts timestamp, plate_number string, zone_id long").write.parquet(str(tmp_path / "checks"))
+    parts = split_by_permit(spark.read.parquet(str(tmp_path / "checks")), reg)
+    assert all(sum("Scan parquet" in line for line in plan_text(part).split("\n\n")[0].splitlines()) == 1 for part in parts)
+    assert [sorted(r["request_id"] for r in part.collect()) for part in parts] == [[1], [2, 3, 4, 5]]
+
+
 def test_fines_of_a_season_read_only_their_months(spark, tmp_path):
     start, end = dt.date(2023, 6, 1), dt.date(2023, 9, 1)
     reg = register(spark, data_dir("sf0.001"))
